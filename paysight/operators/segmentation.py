@@ -77,6 +77,12 @@ class RiskLabelModel:
     def scaled(self) -> list[Column]:
         return [_z(c, m, s) for c, m, s in zip(RFM, self.means, self.scales)]
 
+    def label_column(self) -> Column:
+        """``is_high_risk`` as a column: NULL where an RFM value is missing."""
+        complete = F.col("recency").isNotNull() & F.col("frequency").isNotNull() & F.col("monetary").isNotNull()
+        cluster = nearest_centroid(self.scaled(), self.centroids)
+        return F.when(complete, (cluster == F.lit(self.high_risk_cluster)).cast("int"))
+
     def transform(self, rfm: DataFrame) -> DataFrame:
         """Append ``cluster`` and ``is_high_risk`` to customers that have all three
         RFM values; others are left out."""
