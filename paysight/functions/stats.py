@@ -125,7 +125,8 @@ def long_values(df: DataFrame, columns: Sequence[str], name_col: str = "column_n
     return df.select(
         F.explode(
             F.array(*[
-                F.struct(F.lit(c).alias(name_col), F.col(c).cast("double").alias(value_col))
+                F.struct(F.lit(c).alias(name_col),
+                         F.col("`" + c.replace("`", "``") + "`").cast("double").alias(value_col))
                 for c in columns
             ])
         ).alias("_kv")

@@ -39,6 +39,31 @@ def indicator_name(field: str, value: str) -> str:
     return f"{field}_{value}"
 
 
+def quoted(name: str) -> Column:
+    """A column by its exact name, even when it holds dots, spaces or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def distinct_column_names(names: list[str]) -> list[str]:
+    """Column names for the wide table, unique even when compared without case.
+
+    Category values may differ only by case (``Airtime`` and ``airtime``), which
+    Spark column resolution and file writers treat as the same name; later
+    repeats get a ``__2``, ``__3`` ... suffix. The feature names themselves are
+    kept unchanged in the long output.
+    """
+    used: set[str] = set()
+    out = []
+    for n in names:
+        name, i = n, 1
+        while name.lower() in used:
+            i += 1
+            name = f"{n}__{i}"
+        used.add(name.lower())
+        out.append(name)
+    return out
+
+
 def vocabulary(customers: DataFrame, fields: list[str], max_levels: int = MAX_LEVELS) -> dict[str, list[str]]:
     """Sorted distinct non-null values of each field, after checking their number."""
     counts = customers.agg(*[F.count_distinct(f).alias(f) for f in fields]).first()
@@ -59,22 +84,28 @@ class PreprocessModel:
 
     @property
     def features(self) -> list[str]:
+        """Feature names: numeric features, the pricing class, then indicators."""
         names = list(self.numeric) + [PRICING]
         for f, values in self.vocab.items():
             names += [indicator_name(f, v) for v in values]
         return names
 
+    @property
+    def columns(self) -> list[str]:
+        """Wide-table column of each feature, in the order of ``features``."""
+        return distinct_column_names(self.features)
+
     def encoded(self, customers: DataFrame) -> list[Column]:
         """Raw feature columns: numeric features, pricing class as a number, indicators."""
-        cols = [F.col(c).cast("double").alias(c) for c in self.numeric]
-        cols.append(numeric_text(PRICING).alias(PRICING))
+        exprs = [F.col(c).cast("double") for c in self.numeric]
+        exprs.append(numeric_text(PRICING))
         for f, values in self.vocab.items():
             for v in values:
-                cols.append(F.col(f).cast("string").eqNullSafe(F.lit(v)).cast("double").alias(indicator_name(f, v)))
-        return cols
+                exprs.append(F.col(f).cast("string").eqNullSafe(F.lit(v)).cast("double"))
+        return [e.alias(n) for e, n in zip(exprs, self.columns)]
 
     def scaled(self, name: str) -> Column:
-        x = F.col(name)
+        x = quoted(name)
         m = self.medians.get(name)
         if m is not None:
             x = F.coalesce(x, F.lit(float(m)))
@@ -88,7 +119,7 @@ class PreprocessModel:
     def transform(self, customers: DataFrame, keep: list[str] = ()) -> DataFrame:
         """Wide model-ready rows: key, ``keep`` columns and every scaled feature."""
         raw = customers.select(CUSTOMER, *keep, *self.encoded(customers))
-        return raw.select(CUSTOMER, *keep, *[self.scaled(c).alias(c) for c in self.features])
+        return raw.select(CUSTOMER, *keep, *[self.scaled(c).alias(c) for c in self.columns])
 
     def to_json(self) -> str:
         return json.dumps({"numeric": self.numeric, "vocab": self.vocab, "medians": self.medians,
@@ -118,18 +149,19 @@ class CustomerPreprocessor:
         vocab = vocabulary(customers, self.encoded_fields, self.max_levels)
         model = PreprocessModel(self.numeric, vocab, {}, {}, {})
         raw = customers.select(CUSTOMER, *model.encoded(customers))
-        names = model.features
+        names = model.columns
         # Exact medians: one distributed percentile per feature over the long form.
         med = exact_quantiles(long_values(raw, names, "feature"), "v", {"median": 0.5}, by=["feature"]).collect()
         model.medians = {n: None for n in names}
         model.medians.update({r["feature"]: float(r["median"]) for r in med})
         filled = raw.select(*[
-            (F.coalesce(F.col(n), F.lit(model.medians[n])) if model.medians[n] is not None else F.col(n)).alias(n)
+            (F.coalesce(quoted(n), F.lit(model.medians[n])) if model.medians[n] is not None else quoted(n)).alias(n)
             for n in names
         ])
-        stats = filled.agg(*[F.avg(n).alias(f"m{i}") for i, n in enumerate(names)],
-                           *[F.stddev_pop(n).alias(f"s{i}") for i, n in enumerate(names)],
-                           *[(F.max(n) == F.min(n)).alias(f"c{i}") for i, n in enumerate(names)]).first()
+        stats = filled.agg(*[F.avg(quoted(n)).alias(f"m{i}") for i, n in enumerate(names)],
+                           *[F.stddev_pop(quoted(n)).alias(f"s{i}") for i, n in enumerate(names)],
+                           *[(F.max(quoted(n)) == F.min(quoted(n))).alias(f"c{i}")
+                             for i, n in enumerate(names)]).first()
         for i, n in enumerate(names):
             mean, sd, const = stats[f"m{i}"], stats[f"s{i}"], stats[f"c{i}"]
             model.means[n] = None if mean is None else float(mean)
@@ -140,10 +172,10 @@ class CustomerPreprocessor:
         return model
 
 
-def to_long(wide: DataFrame, features: list[str], keep: list[str] = ()) -> DataFrame:
+def to_long(wide: DataFrame, model: PreprocessModel, keep: list[str] = ()) -> DataFrame:
     """One row per (customer, feature) with its value, carrying ``keep`` columns."""
-    pairs = F.array(*[F.struct(F.lit(n).alias("feature"), F.col(n).cast("double").alias("value"))
-                      for n in features])
+    pairs = F.array(*[F.struct(F.lit(f).alias("feature"), quoted(c).cast("double").alias("value"))
+                      for f, c in zip(model.features, model.columns)])
     return wide.select(CUSTOMER, *keep, F.explode(pairs).alias("_kv")).select(
         CUSTOMER, "_kv.feature", "_kv.value", *keep
     )

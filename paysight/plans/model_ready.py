@@ -64,7 +64,7 @@ def fit_model_ready(spark: SparkSession, base_dir: str) -> tuple[FittedStages, D
 def model_ready_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Model-ready features of the labelled period, one row per (customer, feature)."""
     stages, wide = fit_model_ready(spark, base_dir)
-    return to_long(wide, stages.preprocess.features, keep=[LABEL])
+    return to_long(wide, stages.preprocess, keep=[LABEL])
 
 
 def apply_model_ready(spark: SparkSession, root: str, transactions: DataFrame,
@@ -81,4 +81,4 @@ def model_ready_features_apply(spark: SparkSession, base_dir: str) -> DataFrame:
     stages, _ = fit_model_ready(spark, base_dir)
     wide = apply_model_ready(spark, stages.root, read_recent(spark, base_dir))
     out = write_table(wide, new_output_dir(spark, "model_ready_features_apply"), CUSTOMER)
-    return to_long(out, stages.preprocess.features, keep=[LABEL])
+    return to_long(out, stages.preprocess, keep=[LABEL])
