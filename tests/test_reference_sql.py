@@ -1,0 +1,30 @@
+"""Profiling and predictor jobs against their SQL definitions, on the small and
+on the odd tables (nulls, repeated rows, repeated keys)."""
+
+import os
+
+import pytest
+
+from paysight.plans import predictors, profiling
+from paysight.plans import reference_sql as ref
+from tests.compare import assert_same_rows
+
+CASES = [
+    (profiling.class_balance, ref.CLASS_BALANCE_SQL, ["FraudResult"]),
+    (profiling.fraud_rate_by_category, ref.FRAUD_RATE_BY_CATEGORY_SQL, ["ProductCategory"]),
+    (profiling.fraud_rate_by_channel, ref.FRAUD_RATE_BY_CHANNEL_SQL, ["ChannelId"]),
+    (profiling.duplicate_keys, ref.DUPLICATE_KEYS_SQL, None),
+    (profiling.duplicate_rows, ref.DUPLICATE_ROWS_SQL, None),
+    (profiling.entity_counts, ref.ENTITY_COUNTS_SQL, None),
+    (profiling.amount_sign_split, ref.AMOUNT_SIGN_SPLIT_SQL, None),
+    (predictors.woe_binning, ref.WOE_BINNING_SQL, ["feature", "bin"]),
+    (predictors.information_value, ref.INFORMATION_VALUE_SQL, ["feature"]),
+    (predictors.drift_monitor, ref.DRIFT_MONITOR_SQL, ["feature", "bin"]),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("job,sql,key", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_sql(spark, data_root, folder, job, sql, key):
+    base = os.path.join(data_root, folder)
+    assert_same_rows(job(spark, base), sql, base, key_cols=key)
