@@ -137,11 +137,18 @@ def first_deliveries(stream: DataFrame, table: str, checkpoint: str, available_n
     delivery with the smallest ``ingested_at`` wins.
     """
     rows = stream.select(*FIRST_DELIVERY_COLUMNS).where(F.col(TXN_ID).isNotNull())
+    # pandas cannot tell NaN from null, so NaN travels as a flag and is restored after.
+    doubles = [f.name for f in rows.schema.fields if isinstance(f.dataType, T.DoubleType)]
+    rows = rows.select("*", *[F.isnan(c).alias(f"_nan_{c}") for c in doubles])
     schema = rows.schema
     landed = rows.groupBy(TXN_ID).applyInPandasWithState(
         _first_of_new_ids(schema), outputStructType=schema, stateStructType="seen boolean",
         outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout,
     )
+    landed = landed.select(*[
+        F.when(F.col(f"_nan_{c}"), F.lit(float("nan"))).otherwise(F.col(c)).alias(c) if c in doubles else F.col(c)
+        for c in FIRST_DELIVERY_COLUMNS
+    ])
     builder = (
         landed.writeStream.outputMode("append").format("parquet")
         .option("path", table).option("checkpointLocation", checkpoint)
