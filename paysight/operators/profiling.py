@@ -217,6 +217,24 @@ def fraud_rate_by(df: DataFrame, dimension: str, label: str = FRAUD) -> DataFram
     )
 
 
+def weekly_fraud_rate(df: DataFrame, column: str = START_TIME, label: str = FRAUD,
+                      value: str = "Value") -> DataFrame:
+    """Per Monday-to-Sunday UTC week holding a labelled, timed row: labelled
+    transactions, fraud count, fraud rate and the summed value of fraud rows."""
+    ts = parsed_times(df, column)
+    y = F.col(label)
+    v = F.when(~F.isnan(value), F.col(value))
+    timed = df.select(week_ending(ts).alias("week_ending"), y.alias("_y"), v.alias("_v")).where(
+        F.col("week_ending").isNotNull() & F.col("_y").isNotNull()
+    )
+    return timed.groupBy("week_ending").agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.sum("_y").cast("bigint").alias("fraud_count"),
+        F.avg("_y").alias("fraud_rate"),
+        F.coalesce(F.sum(F.when(F.col("_y") == 1, F.col("_v"))), F.lit(0.0)).alias("fraud_value"),
+    )
+
+
 def correlation_matrix(df: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS) -> DataFrame:
     """Pearson r for every ordered pair, diagonal included, over pairwise-complete rows."""
     cols = list(columns)

@@ -81,6 +81,15 @@ def fraud_rate_by_channel(spark: SparkSession, base_dir: str) -> DataFrame:
     return prof.fraud_rate_by(read_payments(spark, base_dir), CHANNEL)
 
 
+def fraud_rate_by_provider(spark: SparkSession, base_dir: str) -> DataFrame:
+    return prof.fraud_rate_by(read_payments(spark, base_dir), PROVIDER)
+
+
+def weekly_fraud_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether fraud concentrates in time: fraud rate and fraud value per calendar week."""
+    return prof.weekly_fraud_rate(read_payments(spark, base_dir))
+
+
 def correlation_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     return prof.correlation_matrix(read_payments(spark, base_dir))
 

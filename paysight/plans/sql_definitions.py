@@ -25,6 +25,13 @@ SELECT ChannelId, avg(FraudResult) AS fraud_rate,
 FROM payments WHERE ChannelId IS NOT NULL GROUP BY ChannelId
 """
 
+# Fraud rate per exact provider text.
+FRAUD_RATE_BY_PROVIDER_SQL = """
+SELECT ProviderId, avg(FraudResult) AS fraud_rate,
+       coalesce(sum(FraudResult), 0) AS fraud_count, count(FraudResult) AS total_transactions
+FROM payments WHERE ProviderId IS NOT NULL GROUP BY ProviderId
+"""
+
 # Rows beyond the first of every TransactionId (nulls as one value).
 DUPLICATE_KEYS_SQL = """
 SELECT (SELECT count(*) FROM payments)

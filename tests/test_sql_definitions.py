@@ -13,6 +13,7 @@ CASES = [
     (profiling.class_balance, sqldef.CLASS_BALANCE_SQL, ["FraudResult"]),
     (profiling.fraud_rate_by_category, sqldef.FRAUD_RATE_BY_CATEGORY_SQL, ["ProductCategory"]),
     (profiling.fraud_rate_by_channel, sqldef.FRAUD_RATE_BY_CHANNEL_SQL, ["ChannelId"]),
+    (profiling.fraud_rate_by_provider, sqldef.FRAUD_RATE_BY_PROVIDER_SQL, ["ProviderId"]),
     (profiling.duplicate_keys, sqldef.DUPLICATE_KEYS_SQL, None),
     (profiling.duplicate_rows, sqldef.DUPLICATE_ROWS_SQL, None),
     (profiling.entity_counts, sqldef.ENTITY_COUNTS_SQL, None),
@@ -28,3 +29,20 @@ CASES = [
 def test_job_matches_sql(spark, data_root, folder, job, sql, key):
     base = os.path.join(data_root, folder)
     assert_same_rows(job(spark, base), sql, base, key_cols=key)
+
+
+def test_weekly_fraud_rate_adds_up_to_labelled_timed_rows(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from paysight.operators.profiling import parsed_times
+    from paysight.sources.tables import read_payments
+
+    base = os.path.join(data_root, "odd")
+    weeks = profiling.weekly_fraud_rate(spark, base).collect()
+    p = read_payments(spark, base)
+    timed = p.where(parsed_times(p).isNotNull() & F.col("FraudResult").isNotNull())
+    assert sum(r.transactions for r in weeks) == timed.count()
+    assert sum(r.fraud_count for r in weeks) == timed.where("FraudResult = 1").count()
+    for r in weeks:
+        assert r.week_ending.weekday() == 6
+        assert r.fraud_rate == r.fraud_count / r.transactions
