@@ -15,10 +15,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 64
+MAX_BUCKETS = 4096
+# Rows one sorted window task should hold at most, when the bucket count is chosen from the data.
+ROWS_PER_BUCKET = 1_000_000
 
 
-def _bucketed(df: DataFrame, by: Sequence[str], key: str, buckets: int) -> DataFrame:
+def bucket_count(df: DataFrame, by: Sequence[str]) -> int:
+    """Enough buckets that the largest group splits into pieces of ROWS_PER_BUCKET rows."""
+    sizes = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")) if by else df.select(F.count(F.lit(1)).alias("_n"))
+    largest = sizes.agg(F.max("_n")).first()[0] or 0
+    return int(min(MAX_BUCKETS, max(DEFAULT_BUCKETS, -(-largest // ROWS_PER_BUCKET))))
+
+
+def _bucketed(df: DataFrame, by: Sequence[str], key: str, buckets: int | None) -> DataFrame:
     """Attach ``_b``, a bucket number that never decreases as ``key`` grows."""
+    if buckets is None:
+        buckets = bucket_count(df, by)
     if buckets <= 1:
         return df.withColumn("_b", F.lit(0))
     fracs = [i / buckets for i in range(1, buckets)]
@@ -36,14 +48,16 @@ def running_totals(
     order_cols: Sequence[str],
     sum_cols: Sequence[str],
     by: Sequence[str] = (),
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Inclusive running sums of ``sum_cols`` in ascending ``order_cols`` order
     within each ``by`` group, as ``cum_<col>`` columns.
 
     Rows are summed one at a time in order (a rows frame), so ``order_cols``
     should identify a row within its group. The first order column must be
-    numeric; it decides the bucket.
+    numeric; it decides the bucket. With ``buckets`` None the count grows with
+    the largest group (one extra counting pass), so no window task sorts more
+    than about a million rows.
     """
     by = list(by)
     b = _bucketed(df, by, order_cols[0], buckets)
@@ -71,7 +85,7 @@ def exact_quantiles(
     value: str,
     probs: Mapping[str, float],
     by: Sequence[str] = (),
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Exact percentiles with linear interpolation between the two nearest ranks
     (the median of 1, 2, 3, 10 is 2.5), over the non-null values of ``value``.

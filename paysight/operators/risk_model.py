@@ -45,7 +45,7 @@ def stratified_split(labelled: DataFrame, fraction: float = TEST_FRACTION, seed:
     """
     rows = labelled.select(key, F.col(label).cast("int").alias(label)).where(F.col(label).isNotNull())
     hashed = rows.withColumn("_h", F.xxhash64(F.col(key), F.lit(seed))).withColumn("_one", F.lit(1))
-    ranked = running_totals(hashed, ["_h", key], ["_one"], by=[label])
+    ranked = running_totals(hashed, ["_h", key], ["_one"], by=[label], buckets=None)
     sizes = rows.groupBy(label).agg(F.count(F.lit(1)).alias("_c"))
     # One row per class.
     quota = sizes.select(label, F.floor(F.col("_c") * F.lit(fraction) + F.lit(0.5)).alias("_k"))
@@ -110,7 +110,7 @@ def binary_metrics(scored: DataFrame, label: str = LABEL, prob: str = PROBABILIT
     per_score = scored.where(y.isNotNull() & F.col(prob).isNotNull()).groupBy(F.col(prob).alias("_s")).agg(
         F.sum(y).alias("_pos"), F.sum(1 - y).alias("_neg"),
     ).withColumn("_desc", -F.col("_s"))
-    cum = running_totals(per_score, ["_desc"], ["_pos", "_neg"])
+    cum = running_totals(per_score, ["_desc"], ["_pos", "_neg"], buckets=None)
     totals = per_score.agg(F.sum("_pos").alias("P"), F.sum("_neg").alias("N"))
     # totals is one row.
     t = cum.crossJoin(F.broadcast(totals))
