@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import json
 import math
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -28,6 +29,9 @@ from pyspark.sql import functions as F
 
 from paysight.schema import CUSTOMER
 
+# K-Means starts submitted to the cluster at the same time.
+MAX_CONCURRENT_STARTS = 10
+
 RFM = ["recency", "frequency", "monetary"]
 
 
@@ -166,15 +170,21 @@ class RiskLabeller:
         vec = VectorAssembler(inputCols=[f"z_{c}" for c in RFM], outputCol="features").transform(scaled)
         vec = vec.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            best = None
-            for i in range(self.restarts):
+            vec.count()
+
+            def start(i: int) -> tuple[float, int, list[list[float]]]:
                 km = KMeans(k=self.k, seed=self.seed + i, maxIter=self.max_iter, tol=self.tol,
                             featuresCol="features", predictionCol="_c")
                 model = km.fit(vec)
-                cost = model.summary.trainingCost
-                if best is None or cost < best[0]:
-                    best = (cost, [list(map(float, c)) for c in model.clusterCenters()])
-            centroids = self._refine(vec, best[1])
+                return model.summary.trainingCost, i, [list(map(float, c)) for c in model.clusterCenters()]
+
+            # The starts are independent Spark jobs; submitting them together lets
+            # their small stages share the executors. The lowest cost wins, then the
+            # lowest seed, so the choice does not depend on finishing order.
+            with ThreadPoolExecutor(max_workers=min(self.restarts, MAX_CONCURRENT_STARTS)) as pool:
+                results = list(pool.map(start, range(self.restarts)))
+            best = min(results, key=lambda r: (r[0], r[1]))
+            centroids = self._refine(vec, best[2])
             return self._label(vec, means, scales, centroids)
         finally:
             vec.unpersist()
