@@ -138,6 +138,18 @@ def customer_aggregates(df: DataFrame) -> DataFrame:
     return p.where(F.col(CUSTOMER).isNotNull()).groupBy(CUSTOMER).agg(*spend_aggregates(p.columns))
 
 
+def temporal_features(df: DataFrame) -> DataFrame:
+    """Mean UTC hour and day of month, modal month and year of each customer's timed rows."""
+    p = prepare(df)
+    return p.where(F.col(CUSTOMER).isNotNull()).groupBy(CUSTOMER).agg(*temporal_aggregates())
+
+
+def categorical_modes(df: DataFrame) -> DataFrame:
+    """Most frequent category, channel, provider and pricing class of each customer."""
+    p = prepare(df)
+    return p.where(F.col(CUSTOMER).isNotNull()).groupBy(CUSTOMER).agg(*modal_aggregates())
+
+
 def rfm_features(df: DataFrame, snapshot: str | datetime = DEFAULT_SNAPSHOT) -> DataFrame:
     """Recency, frequency and monetary value per customer against a fixed snapshot."""
     p = prepare(df)

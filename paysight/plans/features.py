@@ -70,3 +70,28 @@ def percentile_capping(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def collinear_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     return _collinear(feat.customer_features(read_payments(spark, base_dir)), feat.NUMERIC_FEATURES)
+
+
+def customer_aggregates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Spend, fraud and variety aggregates per customer."""
+    return feat.customer_aggregates(read_payments(spark, base_dir))
+
+
+def temporal_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Timing features per customer."""
+    return feat.temporal_features(read_payments(spark, base_dir))
+
+
+def rfm_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Recency, frequency and monetary value per customer at the fixed snapshot."""
+    return feat.rfm_features(read_payments(spark, base_dir))
+
+
+def categorical_modes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Modal category, channel, provider and pricing class per customer."""
+    return feat.categorical_modes(read_payments(spark, base_dir))
+
+
+def customer_txn_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Transactions per customer."""
+    return feat.customer_txn_counts(read_payments(spark, base_dir))

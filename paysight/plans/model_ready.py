@@ -12,6 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paysight.operators import features as feat
 from paysight.operators.preprocessing import CustomerPreprocessor, PreprocessModel, to_long
@@ -82,3 +83,34 @@ def model_ready_features_apply(spark: SparkSession, base_dir: str) -> DataFrame:
     wide = apply_model_ready(spark, stages.root, read_recent(spark, base_dir))
     out = write_table(wide, new_output_dir(spark, "model_ready_features_apply"), CUSTOMER)
     return to_long(out, stages.preprocess, keep=[LABEL])
+
+
+def fitted_preprocessing(spark: SparkSession, base_dir: str) -> tuple[DataFrame, PreprocessModel]:
+    customers = write_table(feat.customer_features(read_payments(spark, base_dir)),
+                            new_output_dir(spark, "preprocessing"), CUSTOMER)
+    return customers, CustomerPreprocessor(feat.NUMERIC_FEATURES).fit(customers)
+
+
+def one_hot_encode(spark: SparkSession, base_dir: str) -> DataFrame:
+    """0/1 indicator of every modal value per customer, before imputation and scaling."""
+    customers, prep = fitted_preprocessing(spark, base_dir)
+    n_numeric = len(prep.numeric) + 1
+    pairs = F.array(*[F.struct(F.lit(f).alias("feature"), e.alias("value"))
+                      for f, e in zip(prep.features[n_numeric:], prep.encoded(customers)[n_numeric:])])
+    return customers.select(CUSTOMER, F.explode(pairs).alias("_kv")).select(CUSTOMER, "_kv.feature", "_kv.value")
+
+
+def median_impute(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per feature: the exact median over customers and how many customers it fills."""
+    customers, prep = fitted_preprocessing(spark, base_dir)
+    raw = customers.select(*prep.encoded(customers))
+    nulls = raw.agg(*[F.count_if(F.col(f"`{c}`").isNull()).alias(c) for c in prep.columns]).first()
+    rows = [(f, prep.medians[c], int(nulls[c])) for f, c in zip(prep.features, prep.columns)]
+    return spark.createDataFrame(rows, "feature string, median double, filled bigint")
+
+
+def scale_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per feature: the mean and population deviation used for z-scoring (0 for a constant feature)."""
+    _, prep = fitted_preprocessing(spark, base_dir)
+    rows = [(f, prep.means[c], prep.scales[c]) for f, c in zip(prep.features, prep.columns)]
+    return spark.createDataFrame(rows, "feature string, mean double, deviation double")

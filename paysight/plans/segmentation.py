@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paysight.operators import features as feat
 from paysight.operators.segmentation import (
@@ -10,6 +11,7 @@ from paysight.operators.segmentation import (
     RiskLabeller,
     RiskLabelModel,
     label_distribution as _label_distribution,
+    rfm_scaling,
 )
 from paysight.plans.features import write_table
 from paysight.schema import CUSTOMER
@@ -72,3 +74,10 @@ def risk_label_apply(spark: SparkSession, base_dir: str,
     model = model or STORED_RISK_MODEL
     rfm = feat.rfm_features(read_recent(spark, base_dir), snapshot=RECENT_SNAPSHOT)
     return model.transform(rfm).select(CUSTOMER, *RFM, "cluster", "is_high_risk")
+
+
+def rfm_standardize(spark: SparkSession, base_dir: str) -> DataFrame:
+    """RFM of customers with a transaction time, z-scored by mean and population deviation."""
+    rfm = feat.rfm_features(read_payments(spark, base_dir)).where(F.col("recency").isNotNull())
+    means, scales = rfm_scaling(rfm)
+    return rfm.select(CUSTOMER, *[((F.col(c) - m) / s).alias(f"{c}_z") for c, m, s in zip(RFM, means, scales)])
