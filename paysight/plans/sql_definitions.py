@@ -32,6 +32,11 @@ SELECT ProviderId, avg(FraudResult) AS fraud_rate,
 FROM payments WHERE ProviderId IS NOT NULL GROUP BY ProviderId
 """
 
+# Rows with a TransactionId per customer.
+CUSTOMER_TXN_COUNTS_SQL = """
+SELECT CustomerId, count(TransactionId) AS n FROM payments WHERE CustomerId IS NOT NULL GROUP BY CustomerId
+"""
+
 # Rows beyond the first of every TransactionId (nulls as one value).
 DUPLICATE_KEYS_SQL = """
 SELECT (SELECT count(*) FROM payments)

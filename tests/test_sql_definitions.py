@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from paysight.plans import predictors, profiling
+from paysight.plans import features, predictors, profiling
 from paysight.plans import sql_definitions as sqldef
 from tests.compare import assert_same_rows
 
@@ -14,6 +14,7 @@ CASES = [
     (profiling.fraud_rate_by_category, sqldef.FRAUD_RATE_BY_CATEGORY_SQL, ["ProductCategory"]),
     (profiling.fraud_rate_by_channel, sqldef.FRAUD_RATE_BY_CHANNEL_SQL, ["ChannelId"]),
     (profiling.fraud_rate_by_provider, sqldef.FRAUD_RATE_BY_PROVIDER_SQL, ["ProviderId"]),
+    (features.customer_txn_counts, sqldef.CUSTOMER_TXN_COUNTS_SQL, ["CustomerId"]),
     (profiling.duplicate_keys, sqldef.DUPLICATE_KEYS_SQL, None),
     (profiling.duplicate_rows, sqldef.DUPLICATE_ROWS_SQL, None),
     (profiling.entity_counts, sqldef.ENTITY_COUNTS_SQL, None),
