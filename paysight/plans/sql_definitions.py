@@ -37,6 +37,15 @@ CUSTOMER_TXN_COUNTS_SQL = """
 SELECT CustomerId, count(TransactionId) AS n FROM payments WHERE CustomerId IS NOT NULL GROUP BY CustomerId
 """
 
+# The latest delivery of every TransactionId, with its number of deliveries.
+TRANSACTION_DEDUP_MERGE_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, count(*) OVER (PARTITION BY TransactionId) AS deliveries,
+         row_number() OVER (PARTITION BY TransactionId ORDER BY ingested_at DESC) AS rn
+  FROM payments
+) WHERE rn = 1
+"""
+
 # Rows beyond the first of every TransactionId (nulls as one value).
 DUPLICATE_KEYS_SQL = """
 SELECT (SELECT count(*) FROM payments)

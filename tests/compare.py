@@ -1,5 +1,6 @@
 """Order-insensitive comparison of a Spark result with a DuckDB result."""
 
+import datetime as dt
 import math
 import os
 
@@ -20,6 +21,8 @@ def duckdb_rows(sql: str, base_dir: str, tables=("payments", "payments_recent",
 def _norm(v):
     if isinstance(v, float) and math.isnan(v):
         return "NaN"
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, bool):
         return v
     return v

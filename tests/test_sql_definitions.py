@@ -15,6 +15,7 @@ CASES = [
     (profiling.fraud_rate_by_channel, sqldef.FRAUD_RATE_BY_CHANNEL_SQL, ["ChannelId"]),
     (profiling.fraud_rate_by_provider, sqldef.FRAUD_RATE_BY_PROVIDER_SQL, ["ProviderId"]),
     (features.customer_txn_counts, sqldef.CUSTOMER_TXN_COUNTS_SQL, ["CustomerId"]),
+    (features.transaction_dedup_merge, sqldef.TRANSACTION_DEDUP_MERGE_SQL, ["TransactionId"]),
     (profiling.duplicate_keys, sqldef.DUPLICATE_KEYS_SQL, None),
     (profiling.duplicate_rows, sqldef.DUPLICATE_ROWS_SQL, None),
     (profiling.entity_counts, sqldef.ENTITY_COUNTS_SQL, None),
