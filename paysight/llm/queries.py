@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysight.llm import decontamination, exact_dedup, mixing, simhash_dedup
+from paysight.llm import decontamination, exact_dedup, language_id, mixing, simhash_dedup, token_counts, toxicity
 from paysight.llm.common import read_table
 
+#: One part in three of all documents, by checksum of doc_id, is held out from learning.
+HELD_OUT = F.expr("crc32(cast(doc_id AS string)) % 3 = 1")
+
 
 def mix_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words that a 5:2:1 mix of all sources takes from each document."""
@@ -30,3 +35,22 @@ def benchmark_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
 def simhash_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Near-duplicate group of each document by SimHash of three-word shingles, three bits apart at most."""
     return simhash_dedup.near_duplicate_groups(read_table(spark, base_dir, "documents"))
+
+
+def predicted_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Language of each document, learned from the labelled documents that are not held out."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", HELD_OUT.alias("held_out"), "text", "lang")
+    return language_id.predicted_languages(docs.drop("lang"), docs.where("NOT held_out").select("text", "lang")).drop("text")
+
+
+def token_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tokens of each document; the tokenizer's file is found through ``TOKENIZER_DIR``."""
+    model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return token_counts.token_counts(read_table(spark, base_dir, "documents"), model_file)
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity of each document, learned from the labelled documents that are not held out."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", HELD_OUT.alias("held_out"), "text")
+    labelled = toxicity.labelled_sample(docs, read_table(spark, base_dir, "labels").where(~HELD_OUT))
+    return toxicity.toxicity_scores(docs, labelled).drop("text")
