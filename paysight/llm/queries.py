@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysight.llm import decontamination, exact_dedup, language_id, mixing, simhash_dedup, token_counts, toxicity
+from paysight.llm import decontamination, exact_dedup, language_id, line_dedup, mixing, personal_data, simhash_dedup, token_counts, token_shards, toxicity
 from paysight.llm.common import read_table
 
 #: One part in three of all documents, by checksum of doc_id, is held out from learning.
@@ -54,3 +54,29 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read_table(spark, base_dir, "documents").select("doc_id", HELD_OUT.alias("held_out"), "text")
     labelled = toxicity.labelled_sample(docs, read_table(spark, base_dir, "labels").where(~HELD_OUT))
     return toxicity.toxicity_scores(docs, labelled).drop("text")
+
+
+def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Personal data in each document: counts by kind, and all spans as text."""
+    found = personal_data.personal_data(read_table(spark, base_dir, "documents"))
+
+    def joined(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, personal_data.PATTERNS),
+                        F.sha2(joined("base"), 256).alias("base_sha256"), joined("spans").alias("spans"))
+
+
+def without_repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Texts without the lines that repeat, exactly or nearly, in other places."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    return line_dedup.drop_repeated_lines(docs)
+
+
+def token_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All texts as token sequences in training order; the vocabulary is found through ``TOKENIZER_DIR``."""
+    vocabulary_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return token_shards.write_token_shards(read_table(spark, base_dir, "documents"), vocabulary_file)
