@@ -45,6 +45,12 @@ def parse_instant(c: str | Column) -> Column:
     return F.when(s.rlike(_INSTANT_TEXT), zoned.try_cast("timestamp"))
 
 
+def instant_text(ts: str | Column) -> Column:
+    """An instant as text in UTC, in the form that ``parse_instant`` reads."""
+    utc = F.to_utc_timestamp(col(ts), F.current_timezone())
+    return F.date_format(utc, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+
+
 def utc_hour(ts: str | Column) -> Column:
     return F.pmod(F.floor(F.unix_micros(col(ts)) / MICROS_PER_HOUR), F.lit(24)).cast("int")
 
@@ -92,12 +98,6 @@ def log_positive(c: str | Column) -> Column:
     return F.when(col(c) > 0, F.log1p(col(c)))
 
 
-def missing_token_to_null(c: str | Column) -> Column:
-    """Text with the missing-value tokens turned into NULL."""
-    s = col(c)
-    return F.when(s.isin(MISSING_TOKENS), F.lit(None).cast("string")).otherwise(s)
-
-
 def pearson(x: str | Column, y: str | Column) -> Column:
     """Pearson r over rows where both are present; NULL for fewer than two such
     rows or a constant side, never a division error."""
@@ -123,15 +123,3 @@ def corrected_kurtosis(c: str | Column) -> Column:
     g2 = F.kurtosis(c)
     adjusted = ((n + 1) * g2 + 6) * (n - 1) / ((n - 2) * (n - 3))
     return F.when(n < 4, None).when(F.min(c) == F.max(c), 0.0).otherwise(adjusted)
-
-
-def average_rank(c: str, order_window_cols: list[str] | None = None) -> Column:
-    """Ascending rank where ties share the mean of their positions.
-
-    Meant for small tables (one row per cluster): the window has no partition.
-    """
-    from pyspark.sql import Window
-
-    w = Window.orderBy(F.col(c).asc())
-    ties = Window.partitionBy(F.col(c))
-    return F.rank().over(w) + (F.count(F.lit(1)).over(ties) - 1) / 2.0

@@ -14,23 +14,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
-MAX_BUCKETS = 4096
-# Rows one sorted window task should hold at most, when the bucket count is chosen from the data.
-ROWS_PER_BUCKET = 1_000_000
-
-
-def bucket_count(df: DataFrame, by: Sequence[str]) -> int:
-    """Enough buckets that the largest group splits into pieces of ROWS_PER_BUCKET rows."""
-    sizes = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")) if by else df.select(F.count(F.lit(1)).alias("_n"))
-    largest = sizes.agg(F.max("_n")).first()[0] or 0
-    return int(min(MAX_BUCKETS, max(DEFAULT_BUCKETS, -(-largest // ROWS_PER_BUCKET))))
+def bucket_count(df: DataFrame) -> int:
+    """One value bucket per shuffle partition, the number that the cluster is tuned to for its data."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _bucketed(df: DataFrame, by: Sequence[str], key: str, buckets: int | None) -> DataFrame:
     """Attach ``_b``, a bucket number that never decreases as ``key`` grows."""
     if buckets is None:
-        buckets = bucket_count(df, by)
+        buckets = bucket_count(df)
     if buckets <= 1:
         return df.withColumn("_b", F.lit(0))
     fracs = [i / buckets for i in range(1, buckets)]
@@ -48,16 +40,16 @@ def running_totals(
     order_cols: Sequence[str],
     sum_cols: Sequence[str],
     by: Sequence[str] = (),
-    buckets: int | None = DEFAULT_BUCKETS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Inclusive running sums of ``sum_cols`` in ascending ``order_cols`` order
     within each ``by`` group, as ``cum_<col>`` columns.
 
     Rows are summed one at a time in order (a rows frame), so ``order_cols``
     should identify a row within its group. The first order column must be
-    numeric; it decides the bucket. With ``buckets`` None the count grows with
-    the largest group (one extra counting pass), so no window task sorts more
-    than about a million rows.
+    numeric; it decides the bucket. There are as many buckets per group as shuffle
+    partitions unless ``buckets`` says otherwise. Bucket totals are broadcast, so
+    ``by`` is for few groups (columns, classes), not for customers.
     """
     by = list(by)
     b = _bucketed(df, by, order_cols[0], buckets)
@@ -85,13 +77,14 @@ def exact_quantiles(
     value: str,
     probs: Mapping[str, float],
     by: Sequence[str] = (),
-    buckets: int | None = DEFAULT_BUCKETS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Exact percentiles with linear interpolation between the two nearest ranks
     (the median of 1, 2, 3, 10 is 2.5), over the non-null values of ``value``.
 
     Returns one row per ``by`` group that has a value: the group columns,
     ``n`` (the non-null count) and one double column per entry of ``probs``.
+    Without ``by`` there is always one row, with ``n`` 0 and nulls if there is no value.
     """
     by = list(by)
     v = F.col(value).cast("double")
@@ -130,7 +123,10 @@ def exact_quantiles(
     for name in probs:
         lo_v, hi_v, t = F.col(f"_lo_{name}"), F.col(f"_hi_{name}"), F.col(f"_t_{name}")
         out.append(F.when(lo_v == hi_v, lo_v).otherwise(lo_v + (hi_v - lo_v) * t).alias(name))
-    return chosen.select(*out)
+    quantiles = chosen.select(*out)
+    if by:
+        return quantiles
+    return quantiles.agg(F.coalesce(F.max("n"), F.lit(0)).alias("n"), *(F.max(name).alias(name) for name in probs))
 
 
 def long_values(df: DataFrame, columns: Sequence[str], name_col: str = "column_name",

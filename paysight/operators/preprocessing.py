@@ -15,25 +15,16 @@ all-zero indicators.
 from __future__ import annotations
 
 import json
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paysight.functions.columns import decimal_number
 from paysight.functions.stats import exact_quantiles, long_values
 from paysight.schema import CUSTOMER, ENCODED_FIELDS, PRICING
 
-# Encoded fields with more distinct modes than this are refused: an indicator
-# per value would not be a usable feature table, and the vocabulary is held by
-# the driver and written into the plan.
-MAX_LEVELS = 1000
-
-
-def numeric_text(c: str | Column) -> Column:
-    """Text as a double; text that is not a number gives NULL."""
-    c = F.col(c) if isinstance(c, str) else c
-    return c.cast("string").try_cast("double")
-
 
 def indicator_name(field: str, value: str) -> str:
     return f"{field}_{value}"
@@ -64,14 +55,14 @@ def distinct_column_names(names: list[str]) -> list[str]:
     return out
 
 
-def vocabulary(customers: DataFrame, fields: list[str], max_levels: int = MAX_LEVELS) -> dict[str, list[str]]:
-    """Sorted distinct non-null values of each field, after checking their number."""
-    counts = customers.agg(*[F.count_distinct(f).alias(f) for f in fields]).first()
-    for f in fields:
-        if counts[f] > max_levels:
-            raise ValueError(f"{f} has {counts[f]} distinct values, more than {max_levels} to encode")
-    row = customers.agg(*[F.sort_array(F.collect_set(F.col(f).cast("string"))).alias(f) for f in fields]).first()
-    return {f: list(row[f]) for f in fields}
+def value_counts(customers: DataFrame, fields: list[str]) -> dict[str, dict[str, int]]:
+    """Customers per non-null value of each field, by value; each value becomes a column of the result."""
+    pairs = F.explode(F.array(*(F.struct(F.lit(f).alias("field"), F.col(f).cast("string").alias("value")) for f in fields)))
+    rows = customers.select(pairs.alias("p")).where("p.value IS NOT NULL").groupBy("p.field", "p.value").count().collect()
+    counts: dict[str, dict[str, int]] = {f: {} for f in fields}
+    for r in sorted(rows, key=lambda r: r["value"].encode()):
+        counts[r["field"]][r["value"]] = r["count"]
+    return counts
 
 
 @dataclass
@@ -98,7 +89,7 @@ class PreprocessModel:
     def encoded(self, customers: DataFrame) -> list[Column]:
         """Raw feature columns: numeric features, pricing class as a number, indicators."""
         exprs = [F.col(c).cast("double") for c in self.numeric]
-        exprs.append(numeric_text(PRICING))
+        exprs.append(decimal_number(PRICING))
         for f, values in self.vocab.items():
             for v in values:
                 exprs.append(F.col(f).cast("string").eqNullSafe(F.lit(v)).cast("double"))
@@ -141,34 +132,41 @@ class PreprocessModel:
 class CustomerPreprocessor:
     """Fits encoder, medians and scalers on a customer feature table."""
 
-    def __init__(self, numeric: list[str], encoded_fields: list[str] = ENCODED_FIELDS,
-                 max_levels: int = MAX_LEVELS):
-        self.numeric, self.encoded_fields, self.max_levels = list(numeric), list(encoded_fields), max_levels
+    def __init__(self, numeric: list[str], encoded_fields: list[str] = ENCODED_FIELDS):
+        self.numeric, self.encoded_fields = list(numeric), list(encoded_fields)
 
     def fit(self, customers: DataFrame) -> PreprocessModel:
-        vocab = vocabulary(customers, self.encoded_fields, self.max_levels)
-        model = PreprocessModel(self.numeric, vocab, {}, {}, {})
-        raw = customers.select(CUSTOMER, *model.encoded(customers))
+        counts = value_counts(customers, self.encoded_fields)
+        model = PreprocessModel(self.numeric, {f: list(values) for f, values in counts.items()}, {}, {}, {})
         names = model.columns
+        numbers = names[:len(self.numeric) + 1]
+        raw = customers.select(*model.encoded(customers)[:len(numbers)])
         # Exact medians: one distributed percentile per feature over the long form.
-        med = exact_quantiles(long_values(raw, names, "feature"), "v", {"median": 0.5}, by=["feature"]).collect()
+        med = exact_quantiles(long_values(raw, numbers, "feature"), "v", {"median": 0.5}, by=["feature"]).collect()
         model.medians = {n: None for n in names}
         model.medians.update({r["feature"]: float(r["median"]) for r in med})
         filled = raw.select(*[
             (F.coalesce(quoted(n), F.lit(model.medians[n])) if model.medians[n] is not None else quoted(n)).alias(n)
-            for n in names
+            for n in numbers
         ])
-        stats = filled.agg(*[F.avg(quoted(n)).alias(f"m{i}") for i, n in enumerate(names)],
-                           *[F.stddev_pop(quoted(n)).alias(f"s{i}") for i, n in enumerate(names)],
+        stats = filled.agg(F.count("*").alias("rows"),
+                           *[F.avg(quoted(n)).alias(f"m{i}") for i, n in enumerate(numbers)],
+                           *[F.stddev_pop(quoted(n)).alias(f"s{i}") for i, n in enumerate(numbers)],
                            *[(F.max(quoted(n)) == F.min(quoted(n))).alias(f"c{i}")
-                             for i, n in enumerate(names)]).first()
-        for i, n in enumerate(names):
+                             for i, n in enumerate(numbers)]).first()
+        for i, n in enumerate(numbers):
             mean, sd, const = stats[f"m{i}"], stats[f"s{i}"], stats[f"c{i}"]
             model.means[n] = None if mean is None else float(mean)
             if sd is None:
                 model.scales[n] = None
             else:
                 model.scales[n] = 0.0 if const or sd == 0.0 else float(sd)
+        # An indicator is never null; its moments follow from the share of customers that have the value.
+        shares = [n / stats["rows"] for values in counts.values() for n in values.values()]
+        for name, share in zip(names[len(numbers):], shares):
+            model.medians[name] = float(share > 0.5) if share != 0.5 else 0.5
+            model.means[name] = share
+            model.scales[name] = math.sqrt(share * (1 - share))
         return model
 
 

@@ -29,7 +29,6 @@ from paysight.schema import (
     CUSTOMER,
     FRAUD,
     INGESTED,
-    NUMERIC_COLUMNS,
     START_TIME,
     TXN_ID,
 )
@@ -134,18 +133,20 @@ def describe_columns(df: DataFrame, columns: Sequence[str], name_col: str = "col
     )
 
 
-def numeric_summary(df: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS) -> DataFrame:
-    return describe_columns(df, columns)
+def numeric_summary(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Exact summary of ``columns``, or of every numeric column of the table."""
+    return describe_columns(df, columns or numeric_columns(df))
 
 
-def numeric_summary_approx(df: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS,
+def numeric_summary_approx(df: DataFrame, columns: Sequence[str] | None = None,
                            accuracy: int = 10_000) -> DataFrame:
-    return describe_columns(df, columns, approx=True, accuracy=accuracy)
+    return describe_columns(df, columns or numeric_columns(df), approx=True, accuracy=accuracy)
 
 
-def skew_kurtosis(df: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS) -> DataFrame:
+def skew_kurtosis(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Bias-corrected skewness and excess kurtosis, with strong-asymmetry and
     heavy-tail flags."""
+    columns = columns or numeric_columns(df)
     cleaned = df.select(*[clean_column(df, c).cast("double").alias(c) for c in columns])
     one = cleaned.agg(*[
         F.struct(corrected_skewness(c).alias("skewness"), corrected_kurtosis(c).alias("kurtosis")).alias(f"_s{i}")
@@ -235,9 +236,9 @@ def weekly_fraud_rate(df: DataFrame, column: str = START_TIME, label: str = FRAU
     )
 
 
-def correlation_matrix(df: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS) -> DataFrame:
+def correlation_matrix(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Pearson r for every ordered pair, diagonal included, over pairwise-complete rows."""
-    cols = list(columns)
+    cols = list(columns or numeric_columns(df))
     cleaned = df.select(*[clean_column(df, c).cast("double").alias(c) for c in cols])
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
     one = cleaned.agg(*[pearson(a, b).alias(f"_r{k}") for k, (a, b) in enumerate(pairs)])
@@ -253,7 +254,7 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS)
 
 
 def target_correlation(df: DataFrame, target: str = FRAUD,
-                       columns: Sequence[str] = NUMERIC_COLUMNS) -> DataFrame:
+                       columns: Sequence[str] | None = None) -> DataFrame:
     """r of each column with the target, ranked by |r| descending, NULL last."""
     cm = correlation_matrix(df, columns).where(F.col("col_b") == target)
     w = Window.orderBy(F.abs("r").desc_nulls_last(), F.col("col_a"))
@@ -334,10 +335,15 @@ def entity_counts_approx(df: DataFrame, rsd: float = 0.005) -> DataFrame:
     )
 
 
+def column_names(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+
+
 def iqr_fences(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """q1, q3, iqr and 1.5-IQR fences per column (one row per column with a value)."""
+    """q1, q3, iqr and 1.5-IQR fences per column, null for a column without a value."""
     cleaned = df.select(*[clean_column(df, c).alias(c) for c in columns])
     q = exact_quantiles(long_values(cleaned, columns), "v", {"q1": 0.25, "q3": 0.75}, by=["column_name"])
+    q = column_names(df, columns).join(q, "column_name", "left")
     iqr = F.col("q3") - F.col("q1")
     return q.select(
         "column_name", "q1", "q3", iqr.alias("iqr"),
@@ -408,7 +414,8 @@ def box_stats(df: DataFrame, columns: Sequence[str] = (AMOUNT, "Value")) -> Data
         F.greatest(F.first("q3"), F.max(F.when(v <= F.col("upper"), v))).alias("whisker_high"),
         F.count_if(outside(v, F.col("lower"), F.col("upper"))).alias("fliers"),
     )
-    return agg.select("column_name", "q1", "median", "q3", "whisker_low", "whisker_high", "fliers")
+    return column_names(df, cols).join(agg, "column_name", "left").select(
+        "column_name", "q1", "median", "q3", "whisker_low", "whisker_high", F.coalesce("fliers", F.lit(0)).alias("fliers"))
 
 
 def preview_rows(df: DataFrame, n: int = 5, order: Sequence[str] = (INGESTED, TXN_ID)) -> DataFrame:

@@ -14,13 +14,13 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysight.functions.stats import running_totals
+from paysight.operators.preprocessing import quoted
 from paysight.schema import CUSTOMER
 
 LABEL = "is_high_risk"
@@ -45,7 +45,7 @@ def stratified_split(labelled: DataFrame, fraction: float = TEST_FRACTION, seed:
     """
     rows = labelled.select(key, F.col(label).cast("int").alias(label)).where(F.col(label).isNotNull())
     hashed = rows.withColumn("_h", F.xxhash64(F.col(key), F.lit(seed))).withColumn("_one", F.lit(1))
-    ranked = running_totals(hashed, ["_h", key], ["_one"], by=[label], buckets=None)
+    ranked = running_totals(hashed, ["_h", key], ["_one"], by=[label])
     sizes = rows.groupBy(label).agg(F.count(F.lit(1)).alias("_c"))
     # One row per class.
     quota = sizes.select(label, F.floor(F.col("_c") * F.lit(fraction) + F.lit(0.5)).alias("_k"))
@@ -57,7 +57,9 @@ def stratified_split(labelled: DataFrame, fraction: float = TEST_FRACTION, seed:
 
 def assemble(wide: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add the ``features`` vector of the scaled feature columns."""
-    return VectorAssembler(inputCols=list(columns), outputCol="features", handleInvalid="keep").transform(wide)
+    # An array takes columns with any name, also one with dots. A missing value is NaN, as in a vector.
+    values = F.array(*(F.coalesce(quoted(c).cast("double"), F.lit(float("nan"))) for c in columns))
+    return wide.withColumn("features", array_to_vector(values))
 
 
 def with_class_weights(train: DataFrame, label: str = LABEL) -> DataFrame:
@@ -110,7 +112,7 @@ def binary_metrics(scored: DataFrame, label: str = LABEL, prob: str = PROBABILIT
     per_score = scored.where(y.isNotNull() & F.col(prob).isNotNull()).groupBy(F.col(prob).alias("_s")).agg(
         F.sum(y).alias("_pos"), F.sum(1 - y).alias("_neg"),
     ).withColumn("_desc", -F.col("_s"))
-    cum = running_totals(per_score, ["_desc"], ["_pos", "_neg"], buckets=None)
+    cum = running_totals(per_score, ["_desc"], ["_pos", "_neg"])
     totals = per_score.agg(F.sum("_pos").alias("P"), F.sum("_neg").alias("N"))
     # totals is one row.
     t = cum.crossJoin(F.broadcast(totals))

@@ -1,9 +1,9 @@
 """Proxy high-risk label: cluster customers on scaled RFM and flag the least engaged cluster.
 
 Fitting z-scores recency, frequency and monetary value (population deviation,
-scale 1 for a constant column), runs MLlib K-Means from several seeds and keeps
-the lowest-cost fit, then refines it with exact Lloyd steps so that every
-centroid is the mean of its members. Clusters are renumbered by ascending
+scale 1 for a constant column), runs MLlib K-Means from several seeds, refines
+the fits with exact Lloyd steps, so that every centroid is the mean of its
+members, and keeps the cheapest. Clusters are renumbered by ascending
 (frequency, monetary, recency) centroid, so numbering does not depend on the
 seed. Each cluster gets ``risk_score`` = average rank of its mean frequency +
 average rank of its mean monetary value (unscaled); the lowest score is high
@@ -17,7 +17,6 @@ shuffle.
 from __future__ import annotations
 
 import json
-import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -67,6 +66,12 @@ def average_ranks(values: list[float]) -> list[float]:
     return ranks
 
 
+def squared_distance(zcols: list[Column], centroids: list[list[float]]) -> Column:
+    """Squared Euclidean distance to the nearest centroid."""
+    return F.array_min(F.array(*(
+        sum(((z - F.lit(float(c))) * (z - F.lit(float(c))) for z, c in zip(zcols, cen)), F.lit(0.0)) for cen in centroids)))
+
+
 @dataclass
 class RiskLabelModel:
     """A fitted labeller: scaling of the RFM columns, centroids in scaled space
@@ -146,71 +151,74 @@ def rfm_scaling(rfm: DataFrame) -> tuple[list[float], list[float]]:
 class RiskLabeller:
     """Fits a :class:`RiskLabelModel` on a customer table with RFM columns.
 
-    ``restarts`` K-Means fits (seeds ``seed``, ``seed + 1``, ...) run on the
-    persisted scaled table; the lowest-cost one is refined by Lloyd steps until
-    no customer changes cluster.
+    ``restarts`` K-Means fits (seeds ``seed``, ``seed + 1``, ...) run with each of MLlib's two ways to choose the
+    first centroids, as either one can miss the best clustering on its own. Every distinct result is refined by
+    Lloyd steps until no customer changes cluster, and the cheapest one stays. There are fewer than ``k`` clusters
+    only if there are fewer distinct RFM points.
     """
 
-    def __init__(self, k: int = 3, restarts: int = 10, seed: int = 42, max_iter: int = 300,
-                 tol: float = 1e-9, refine_steps: int = 50):
+    def __init__(self, k: int = 3, restarts: int = 10, seed: int = 42, max_iter: int = 300, tol: float = 1e-6):
         self.k, self.restarts, self.seed = k, restarts, seed
-        self.max_iter, self.tol, self.refine_steps = max_iter, tol, refine_steps
+        self.max_iter, self.tol = max_iter, tol
 
     def fit(self, rfm: DataFrame) -> RiskLabelModel:
         present = rfm.where(F.col("recency").isNotNull()).select(CUSTOMER, *RFM)
-        n = present.count()
-        if n < self.k:
-            raise ValueError(f"{n} customers cannot form {self.k} clusters")
+        points = present.select(*RFM).distinct().limit(self.k).count()
+        if points == 0:
+            return RiskLabelModel([0.0] * len(RFM), [1.0] * len(RFM), [[0.0] * len(RFM)], 0)
         means, scales = rfm_scaling(present)
         zs = [_z(c, m, s).alias(f"z_{c}") for c, m, s in zip(RFM, means, scales)]
-        scaled = present.select(CUSTOMER, *RFM, *zs)
-        # A fixed hash layout makes each fit independent of the input's partitioning.
-        parts = max(1, scaled.sparkSession.sparkContext.defaultParallelism)
-        scaled = scaled.repartition(parts, CUSTOMER).sortWithinPartitions(CUSTOMER)
+        # A hash layout makes each fit independent of the input's partitioning.
+        scaled = present.select(CUSTOMER, *RFM, *zs).repartition(CUSTOMER).sortWithinPartitions(CUSTOMER)
         vec = VectorAssembler(inputCols=[f"z_{c}" for c in RFM], outputCol="features").transform(scaled)
         vec = vec.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             vec.count()
-
-            def start(i: int) -> tuple[float, int, list[list[float]]]:
-                km = KMeans(k=self.k, seed=self.seed + i, maxIter=self.max_iter, tol=self.tol,
-                            featuresCol="features", predictionCol="_c")
-                model = km.fit(vec)
-                return model.summary.trainingCost, i, [list(map(float, c)) for c in model.clusterCenters()]
-
-            # The starts are independent Spark jobs; submitting them together lets
-            # their small stages share the executors. The lowest cost wins, then the
-            # lowest seed, so the choice does not depend on finishing order.
-            with ThreadPoolExecutor(max_workers=min(self.restarts, MAX_CONCURRENT_STARTS)) as pool:
-                results = list(pool.map(start, range(self.restarts)))
-            best = min(results, key=lambda r: (r[0], r[1]))
-            centroids = self._refine(vec, best[2])
-            return self._label(vec, means, scales, centroids)
+            starts = self._starts(vec, points) if points > 1 else [[[0.0] * len(RFM)]]
+            return self._label(vec, means, scales, self._settled(vec, starts))
         finally:
             vec.unpersist()
 
-    def _refine(self, vec: DataFrame, centroids: list[list[float]]) -> list[list[float]]:
-        """Lloyd steps on the driver-sized centroid list until assignments settle."""
+    def _starts(self, vec: DataFrame, k: int) -> list[list[list[float]]]:
+        """Centroids of every fit, equal results once."""
+        def start(choice: tuple[str, int]) -> list[list[float]]:
+            mode, seed = choice
+            km = KMeans(k=k, seed=seed, initMode=mode, maxIter=self.max_iter, tol=self.tol,
+                        featuresCol="features", predictionCol="_c")
+            return sorted(list(map(float, c)) for c in km.fit(vec).clusterCenters())
+
+        # The fits are independent Spark jobs; submitting them together lets their small stages share the executors.
+        choices = [(mode, self.seed + i) for mode in ("k-means||", "random") for i in range(self.restarts)]
+        with ThreadPoolExecutor(max_workers=MAX_CONCURRENT_STARTS) as pool:
+            found = list(pool.map(start, choices))
+        return list({tuple(round(x, 4) for c in centroids for x in c): centroids for centroids in found}.values())
+
+    def _settled(self, vec: DataFrame, starts: list[list[list[float]]]) -> list[list[float]]:
+        """The cheapest of ``starts`` after Lloyd steps; one pass moves all starts that haven't settled.
+
+        A start has settled when the checksum of all customers' clusters has occurred before.
+        """
         zcols = [F.col(f"z_{c}") for c in RFM]
-        for _ in range(self.refine_steps):
-            rows = (
-                vec.select(nearest_centroid(zcols, centroids).alias("_c"), *zcols)
-                .groupBy("_c").agg(*[F.avg(z).alias(f"a{j}") for j, z in enumerate(zcols)])
-                .collect()
-            )
-            new = [list(c) for c in centroids]
-            for r in rows:
-                new[r["_c"]] = [float(r[f"a{j}"]) for j in range(len(RFM))]
-            # Drop centroids that lost every member.
-            kept = sorted({r["_c"] for r in rows})
-            new = [new[i] for i in kept]
-            moved = len(new) != len(centroids) or any(
-                abs(a - b) > 1e-12 for x, y in zip(new, centroids) for a, b in zip(x, y)
-            )
-            centroids = new
-            if not moved:
-                break
-        return centroids
+        done: list[tuple[float, list[list[float]]]] = []
+        moving = {i: (centroids, set()) for i, centroids in enumerate(starts)}
+        while moving:
+            placed = F.explode(F.array(*(
+                F.struct(F.lit(i).alias("start"), nearest_centroid(zcols, centroids).alias("c"),
+                         squared_distance(zcols, centroids).alias("d")) for i, (centroids, _) in moving.items()))).alias("p")
+            rows = vec.select(CUSTOMER, *zcols, placed).groupBy("p.start", "p.c").agg(
+                *(F.avg(z).alias(f"a{j}") for j, z in enumerate(zcols)), F.sum("p.d").alias("cost"),
+                F.sum(F.xxhash64(CUSTOMER, "p.c").cast("decimal(38,0)")).alias("members")).collect()
+            for i, (_, seen) in list(moving.items()):
+                # Clusters that lost every member have no row and are dropped.
+                own = sorted((r for r in rows if r["start"] == i), key=lambda r: r["c"])
+                centroids = [[float(r[f"a{j}"]) for j in range(len(RFM))] for r in own]
+                members = tuple(r["members"] for r in own)
+                if members in seen:
+                    done.append((sum(r["cost"] for r in own), centroids))
+                    del moving[i]
+                else:
+                    moving[i] = (centroids, seen | {members})
+        return min(done)[1]
 
     def _label(self, vec: DataFrame, means, scales, centroids) -> RiskLabelModel:
         # Renumber by ascending (frequency, monetary, recency) centroid.
@@ -246,7 +254,3 @@ def label_distribution(labelled: DataFrame) -> DataFrame:
     return counts.crossJoin(F.broadcast(total)).select(
         "is_high_risk", "customers", (F.lit(100.0) * F.col("customers") / F.col("_t")).alias("percent")
     )
-
-
-def is_finite(x: float) -> bool:
-    return x is not None and not math.isnan(x) and not math.isinf(x)

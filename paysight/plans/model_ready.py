@@ -14,13 +14,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paysight.functions.columns import instant_text
 from paysight.operators import features as feat
 from paysight.operators.preprocessing import CustomerPreprocessor, PreprocessModel, to_long
 from paysight.operators.segmentation import RFM, RiskLabeller, RiskLabelModel
 from paysight.plans.features import write_table
+from paysight.plans.ingest import ingest_lines
 from paysight.plans.segmentation import RECENT_SNAPSHOT
-from paysight.schema import CUSTOMER
-from paysight.sources.tables import read_payments, read_recent
+from paysight.schema import CUSTOMER, START_TIME
+from paysight.sources.tables import read_feed_lines, read_payments, read_recent
 from paysight.storage import new_output_dir
 
 LABEL = "is_high_risk"
@@ -37,37 +39,62 @@ class FittedStages:
         return f"{self.root}/model_ready_csv"
 
 
-def write_csv(wide: DataFrame, path: str) -> DataFrame:
-    """Write headed CSV ordered by CustomerId (a range-partitioned sort) and read it back."""
-    schema = wide.schema
-    wide.orderBy(CUSTOMER).write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
-    return wide.sparkSession.read.schema(schema).option("header", True).option("escape", '"').csv(path)
+# Ids and names keep their exact characters, also spaces at either end, quotes and line breaks.
+CSV_OPTIONS = {"header": True, "escape": '"', "multiLine": True,
+               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def write_csv(wide: DataFrame, path: str) -> None:
+    """Write headed CSV ordered by CustomerId (a range-partitioned sort)."""
+    wide.orderBy(CUSTOMER).write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
 def label(customers: DataFrame, labeller: RiskLabelModel) -> DataFrame:
     return customers.withColumn(LABEL, labeller.label_column())
 
 
-def fit_model_ready(spark: SparkSession, base_dir: str) -> tuple[FittedStages, DataFrame]:
-    """Fit every stage on the labelled period; return them with the written wide table."""
+def fit_model_ready(transactions: DataFrame, csv_path: str | None = None) -> tuple[FittedStages, DataFrame]:
+    """Fit every stage on labelled transactions; return them with the wide table.
+
+    The wide table is also written as CSV, to ``csv_path`` if given.
+    """
+    spark = transactions.sparkSession
     root = new_output_dir(spark, "model_ready_features")
-    customers = write_table(feat.customer_features(read_payments(spark, base_dir)), f"{root}/customers", CUSTOMER)
+    customers = write_table(feat.customer_features(transactions), f"{root}/customers", CUSTOMER)
     labeller = RiskLabeller().fit(customers.select(CUSTOMER, *RFM))
     labeller.save(spark, f"{root}/labeller")
     labelled = label(customers, labeller)
     prep = CustomerPreprocessor(feat.NUMERIC_FEATURES).fit(labelled)
     prep.save(spark, f"{root}/preprocess")
     stages = FittedStages(root, labeller, prep)
-    wide = write_csv(prep.transform(labelled, keep=[LABEL]), stages.wide_path)
+    wide = write_table(prep.transform(labelled, keep=[LABEL]), f"{root}/model_ready")
+    write_csv(wide, csv_path or stages.wide_path)
     return stages, wide
 
 
 def model_ready_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Model-ready features of the labelled period, one row per (customer, feature)."""
-    stages, wide = fit_model_ready(spark, base_dir)
+    stages, wide = fit_model_ready(read_payments(spark, base_dir))
     return to_long(wide, stages.preprocess, keep=[LABEL])
 
 
+def process_files(lines: DataFrame, out: str) -> DataFrame:
+    """The whole job on delivered CSV lines: parse them, then build the model-ready customers.
+
+    ``lines`` is what ``read_landing_lines`` returns for a folder. Rejected lines go to ``out``/quarantine and the
+    headed CSV to ``out``/model_ready_csv. Returns one row per (customer, feature).
+    """
+    accepted = ingest_lines(lines, out)
+    transactions = accepted.withColumn(START_TIME, instant_text(START_TIME))
+    stages, wide = fit_model_ready(transactions, f"{out}/model_ready_csv")
+    return to_long(wide, stages.preprocess, keep=[LABEL])
+
+
+def files_to_model_ready(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Model-ready features of the customers in the delivered files."""
+    return process_files(read_feed_lines(spark, base_dir), new_output_dir(spark, "files_to_model_ready"))
+
+
 def apply_model_ready(spark: SparkSession, root: str, transactions: DataFrame,
                       snapshot: str = RECENT_SNAPSHOT) -> DataFrame:
     """Wide model-ready rows for new transactions, from the stages stored under ``root``."""
@@ -79,7 +106,7 @@ def apply_model_ready(spark: SparkSession, root: str, transactions: DataFrame,
 
 def model_ready_features_apply(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stages fitted on the labelled period applied to the customers of the new one."""
-    stages, _ = fit_model_ready(spark, base_dir)
+    stages, _ = fit_model_ready(read_payments(spark, base_dir))
     wide = apply_model_ready(spark, stages.root, read_recent(spark, base_dir))
     out = write_table(wide, new_output_dir(spark, "model_ready_features_apply"), CUSTOMER)
     return to_long(out, stages.preprocess, keep=[LABEL])

@@ -23,7 +23,7 @@ from paysight.plans.features import write_table
 from paysight.plans.model_ready import FittedStages, fit_model_ready, label
 from paysight.plans.segmentation import RECENT_SNAPSHOT, fit_risk_labeller
 from paysight.schema import CUSTOMER
-from paysight.sources.tables import read_recent
+from paysight.sources.tables import read_payments, read_recent
 from paysight.storage import new_output_dir
 
 LABEL = rm.LABEL
@@ -51,7 +51,7 @@ def labelled_rows(stages: FittedStages, wide: DataFrame) -> DataFrame:
 
 
 def train_risk_model(spark: SparkSession, base_dir: str) -> TrainedRisk:
-    stages, wide = fit_model_ready(spark, base_dir)
+    stages, wide = fit_model_ready(read_payments(spark, base_dir))
     rows = labelled_rows(stages, wide)
     assembled = rm.assemble(rows, stages.preprocess.columns)
     model = rm.fit(rm.logistic_regression(), assembled.where(F.col(rm.SPLIT) == "train"))

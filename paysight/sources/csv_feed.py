@@ -46,8 +46,8 @@ INGESTED_SCHEMA = T.StructType(
 
 QUARANTINE_COLUMNS = ["file_name", "line_no", "line", "reason"]
 
-# A double-quoted field, with doubled quotes inside it.
-_QUOTED_FIELD = r'"([^"]|"")*"'
+# A double-quoted piece. A field with doubled quotes inside is several of them in a row.
+_QUOTED_FIELD = r'"[^"]*"'
 _INTEGER_TEXT = r"^[+-]?\d+$"
 _NUMBER_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 _CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
