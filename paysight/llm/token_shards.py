@@ -69,7 +69,7 @@ def packed_sequences(docs: DataFrame, ranks: dict[bytes, int], length: int) -> D
             for doc_id, text in zip(*map(pa.Array.to_pylist, batch.columns)):
                 if not text:
                     continue
-                tokens = np.append(encoding.encode_to_numpy(text, disallowed_special=()), end).astype("<u2")
+                tokens = np.array([*encoding.encode_ordinary(text), end], dtype="<u2")
                 while len(tokens):
                     taken = tokens[:length - filled]
                     record[filled:filled + len(taken)] = taken
