@@ -95,16 +95,20 @@ def _chain_holds(difference: Column, slot: Column, max_bits: int) -> Column:
     return chains & (F.bit_count(difference) <= max_bits)
 
 
-def linked_fingerprints(fingerprints: DataFrame, max_bits: int) -> DataFrame:
+def linked_fingerprints(fingerprints: DataFrame, max_bits: int, least_size_ratio: float = 0.0) -> DataFrame:
     """Pairs (``a``, ``b``) of nodes whose fingerprints differ in ``max_bits`` bits or fewer.
 
     ``fingerprints`` has one row (``fingerprint``, ``node``) per distinct fingerprint. A pair may come up more
-    than once. Only linked pairs leave the join.
+    than once. Only linked pairs leave the join. With ``least_size_ratio``, the smaller ``size`` of a pair must be at
+    least that share of the larger one.
     """
-    keyed = fingerprints.select("fingerprint", "node", F.explode(_ring_keys(F.col("fingerprint"), max_bits)).alias("k"))
-    keyed = keyed.select("fingerprint", "node", "k.slot", "k.bits")
+    sizes = ["size"] if least_size_ratio else []
+    keyed = fingerprints.select("fingerprint", "node", *sizes, F.explode(_ring_keys(F.col("fingerprint"), max_bits)).alias("k"))
+    keyed = keyed.select("fingerprint", "node", *sizes, "k.slot", "k.bits")
     x, y = keyed.alias("x"), keyed.alias("y")
     near = _chain_holds(F.col("x.fingerprint").bitwiseXOR(F.col("y.fingerprint")), F.col("x.slot"), max_bits)
+    if least_size_ratio:
+        near = (F.least("x.size", "y.size") >= least_size_ratio * F.greatest("x.size", "y.size")) & near
     same_key = (F.col("x.slot") == F.col("y.slot")) & (F.col("x.bits") == F.col("y.bits"))
     return x.join(y, same_key & (F.col("x.node") < F.col("y.node")) & near).select(
         F.col("x.node").alias("a"), F.col("y.node").alias("b"))
