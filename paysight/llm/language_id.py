@@ -126,5 +126,6 @@ def predicted_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
         for texts in batches:
             yield pd.DataFrame([identify(t, languages, cache) for t in texts], columns=["lang", "score"])
 
-    predicted = docs.withColumn("_predicted", predict("text"))
+    # Declared as not deterministic, so that a filter on the result doesn't run the prediction a second time.
+    predicted = docs.withColumn("_predicted", predict.asNondeterministic()("text"))
     return predicted.select(*docs.columns, F.col("_predicted.lang").alias("lang_pred"), F.col("_predicted.score").alias("score"))
