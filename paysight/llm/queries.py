@@ -11,7 +11,7 @@ from paysight.llm import decontamination, exact_dedup, language_id, line_dedup,
 from paysight.llm.common import read_table
 
 #: One part in three of all documents, by checksum of doc_id, is held out from learning.
-HELD_OUT = F.expr("crc32(cast(doc_id AS string)) % 3 = 1")
+HELD_OUT = "crc32(cast(doc_id AS string)) % 3 = 1"
 
 
 def mix_sources(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def simhash_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def predicted_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Language of each document, learned from the labelled documents that are not held out."""
-    docs = read_table(spark, base_dir, "documents").select("doc_id", HELD_OUT.alias("held_out"), "text", "lang")
+    docs = read_table(spark, base_dir, "documents").select("doc_id", F.expr(HELD_OUT).alias("held_out"), "text", "lang")
     return language_id.predicted_languages(docs.drop("lang"), docs.where("NOT held_out").select("text", "lang")).drop("text")
 
 
@@ -51,8 +51,8 @@ def token_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Toxicity of each document, learned from the labelled documents that are not held out."""
-    docs = read_table(spark, base_dir, "documents").select("doc_id", HELD_OUT.alias("held_out"), "text")
-    labelled = toxicity.labelled_sample(docs, read_table(spark, base_dir, "labels").where(~HELD_OUT))
+    docs = read_table(spark, base_dir, "documents").select("doc_id", F.expr(HELD_OUT).alias("held_out"), "text")
+    labelled = toxicity.labelled_sample(docs, read_table(spark, base_dir, "labels").where(f"NOT ({HELD_OUT})"))
     return toxicity.toxicity_scores(docs, labelled).drop("text")
 
 
