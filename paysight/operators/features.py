@@ -163,21 +163,20 @@ def rfm_features(df: DataFrame, snapshot: str | datetime = DEFAULT_SNAPSHOT) ->
 def rfm_auto_snapshot(df: DataFrame) -> DataFrame:
     """RFM against a snapshot exactly 24 hours after the latest start time of any row.
 
-    The customer-level aggregate keeps the NULL-key group until the global
-    latest time has been taken from it, so the table is shuffled once.
+    The latest time is a plain maximum over the table, so rows are shuffled by
+    customer once.
     """
     p = prepare(df)
     amt = F.col(_AMT)
-    per_key = p.groupBy(CUSTOMER).agg(
+    per_key = p.where(F.col(CUSTOMER).isNotNull()).groupBy(CUSTOMER).agg(
         F.max(_TS).alias("_last"),
         F.count(F.lit(1)).alias("frequency"),
         F.coalesce(F.sum(F.when(amt > 0, amt)), F.lit(0.0)).alias("monetary"),
     )
-    snapshot = per_key.agg((F.max("_last") + F.expr("INTERVAL 24 HOURS")).alias("_snapshot"))
+    snapshot = p.agg((F.max(_TS) + F.expr("INTERVAL 24 HOURS")).alias("_snapshot"))
     # snapshot is a single row: broadcast it against every customer.
     return (
-        per_key.where(F.col(CUSTOMER).isNotNull())
-        .crossJoin(F.broadcast(snapshot))
+        per_key.crossJoin(F.broadcast(snapshot))
         .select(
             CUSTOMER,
             elapsed_days("_snapshot", "_last").alias("recency"),
