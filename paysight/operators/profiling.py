@@ -162,6 +162,24 @@ def skew_kurtosis(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     )
 
 
+def table_profile(df: DataFrame, table_name: str) -> DataFrame:
+    """Summary and shape of every numeric column of a table, found by its declared type.
+
+    A column without values keeps its row. A table without numeric columns gives no rows.
+    """
+    columns = numeric_columns(df)
+    name = F.lit(table_name).alias("table_name")
+    if not columns:
+        return df.sparkSession.createDataFrame([], (
+            "table_name string, column_name string, rows long, missing long, mean double, std double, min double, q25 double, "
+            "q50 double, q75 double, max double, skewness double, kurtosis double"))
+    total = df.agg(F.count(F.lit(1)).alias("rows"))
+    # Every side has one row per column, or one row.
+    summary = describe_columns(df, columns).join(F.broadcast(skew_kurtosis(df, columns)), "column_name").crossJoin(F.broadcast(total))
+    return summary.select(name, "column_name", "rows", (F.col("rows") - F.col("count")).alias("missing"), "mean", "std", "min",
+                          "q25", "q50", "q75", "max", "skewness", "kurtosis")
+
+
 def value_shares(df: DataFrame, column: str, count_name: str) -> DataFrame:
     """Count and percent of each non-null value of a low-cardinality column."""
     counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias(count_name))

@@ -7,12 +7,16 @@ every report as a table.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysight.operators import distributions as dist
 from paysight.operators import features as feat
+from paysight.operators import missingness
 from paysight.operators import profiling as prof
+from paysight.plans.features import customer_features
 from paysight.schema import (
     CATEGORY,
     CHANNEL,
@@ -23,7 +27,7 @@ from paysight.schema import (
     PROVIDER,
     TXN_ID,
 )
-from paysight.sources.tables import read_payments
+from paysight.sources.tables import read_payments, table_path
 from paysight.storage import new_output_dir
 
 TOP_CATEGORY_COLUMNS = [CATEGORY, CHANNEL, PRICING, CURRENCY, COUNTRY]
@@ -57,6 +61,18 @@ def skew_kurtosis(spark: SparkSession, base_dir: str) -> DataFrame:
     return prof.skew_kurtosis(read_payments(spark, base_dir))
 
 
+def table_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Numeric columns of the raw tables and of the customer features."""
+    tables = {name: spark.read.parquet(table_path(base_dir, name)) for name in ("payments", "payments_recent", "feed_lines")}
+    tables["customer_features"] = customer_features(spark, base_dir)
+    return reduce(DataFrame.unionByName, (prof.table_profile(df, name) for name, df in tables.items()))
+
+
+def missing_value_dependence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether missing values depend on the category, channel, pricing class, currency or country."""
+    return missingness.missing_value_dependence(read_payments(spark, base_dir), TOP_CATEGORY_COLUMNS)
+
+
 def class_balance(spark: SparkSession, base_dir: str) -> DataFrame:
     return prof.class_balance(read_payments(spark, base_dir))
 

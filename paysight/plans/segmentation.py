@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paysight.functions.columns import nan_to_null
 from paysight.operators import features as feat
 from paysight.operators.segmentation import (
     RFM,
@@ -81,3 +82,36 @@ def rfm_standardize(spark: SparkSession, base_dir: str) -> DataFrame:
     rfm = feat.rfm_features(read_payments(spark, base_dir)).where(F.col("recency").isNotNull())
     means, scales = rfm_scaling(rfm)
     return rfm.select(CUSTOMER, *[((F.col(c) - m) / s).alias(f"{c}_z") for c, m, s in zip(RFM, means, scales)])
+
+
+def proxy_label_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether customers marked high risk really come back less often in the following period."""
+    model, rfm, _ = fit_risk_labeller(spark, base_dir)
+    amount = nan_to_null("Amount")
+    later = read_recent(spark, base_dir).groupBy(CUSTOMER).agg(
+        F.count("*").alias("n"), F.coalesce(F.sum(F.when(amount > 0, amount)), F.lit(0.0)).alias("spent"))
+    followed = model.transform(rfm).select(CUSTOMER, "is_high_risk").join(later, CUSTOMER, "left")
+    return followed.groupBy("is_high_risk").agg(
+        F.count("*").alias("customers"), F.count("n").alias("returned"), (100.0 * F.count("n") / F.count("*")).alias("returned_percent"),
+        F.avg(F.coalesce("n", F.lit(0))).alias("next_frequency"), F.avg(F.coalesce("spent", F.lit(0.0))).alias("next_monetary"))
+
+
+def risk_label_migration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every customer's label at the end of both periods, by one stored labeller.
+
+    The customers per pair of labels are written as a table beside the result.
+    """
+    _, rfm, path = fit_risk_labeller(spark, base_dir)
+    model = RiskLabelModel.load(spark, path)
+    everything = read_payments(spark, base_dir).unionByName(read_recent(spark, base_dir), allowMissingColumns=True)
+
+    def labelled(table: DataFrame, when: str) -> DataFrame:
+        return model.transform(table).select(CUSTOMER, *(F.col(c).alias(f"{c}_{when}") for c in RFM), F.col("is_high_risk").alias(f"high_risk_{when}"))
+
+    after = labelled(feat.rfm_features(everything, snapshot=RECENT_SNAPSHOT), "after")
+    moved = after.join(labelled(rfm, "before"), CUSTOMER, "left").select(
+        CUSTOMER, *(f"{c}_{when}" for when in ("before", "after") for c in (*RFM, "high_risk")))
+    out = new_output_dir(spark, "risk_label_migration")
+    moved = write_table(moved, f"{out}/customers")
+    write_table(moved.groupBy("high_risk_before", "high_risk_after").agg(F.count("*").alias("customers")), f"{out}/moves")
+    return moved
