@@ -40,7 +40,7 @@ def decile_cuts(df: DataFrame, column: str = AMOUNT) -> DataFrame:
     return one.select(F.coalesce("_cuts", F.array().cast("array<double>")).alias("_cuts"))
 
 
-def _numeric_bin(v: Column) -> Column:
+def numeric_bin(v: Column) -> Column:
     """struct(bin, lower, upper) of ``v`` against the cut array ``_cuts``."""
     k = F.size(F.filter("_cuts", lambda c: c < v))
     n = F.size("_cuts")
@@ -62,7 +62,7 @@ def binned_pairs(df: DataFrame, cuts: DataFrame, numeric: str = AMOUNT,
     """
     with_cuts = df.crossJoin(F.broadcast(cuts))
     v = nan_to_null(numeric)
-    entries = [F.struct(F.lit(numeric).alias("feature"), _numeric_bin(v).alias("b"))]
+    entries = [F.struct(F.lit(numeric).alias("feature"), numeric_bin(v).alias("b"))]
     for c in categorical:
         text = F.col(c).cast("string")
         entries.append(F.struct(

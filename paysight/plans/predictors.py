@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paysight.operators import predictors
+from paysight.operators.scorecard import PARTS, Scorecard, fit_scorecard
+from paysight.plans.features import write_table
+from paysight.schema import INGESTED, TXN_ID
 from paysight.sources.tables import read_payments, read_recent
+from paysight.storage import new_output_dir
 
 
 def woe_binning(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -21,3 +25,16 @@ def information_value(spark: SparkSession, base_dir: str) -> DataFrame:
 def drift_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
     """Population stability of the candidate predictors from the labelled to the new period."""
     return predictors.population_stability(read_payments(spark, base_dir), read_recent(spark, base_dir))
+
+
+def fraud_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fit the fraud scorecard on the labelled period and score every delivery of the new one.
+
+    The scorecard (``bins``), the limits of the amount bins (``cuts``) and the intercept (``model``) are written for later scoring.
+    """
+    out = new_output_dir(spark, "fraud_scorecard")
+    card = fit_scorecard(read_payments(spark, base_dir))
+    write_table(spark.createDataFrame([(card.intercept, card.only)], "intercept double, only double"), f"{out}/model")
+    stored = Scorecard(write_table(card.bins, f"{out}/bins"), write_table(card.cuts, f"{out}/cuts"), card.intercept, card.only)
+    recent = read_recent(spark, base_dir).dropDuplicates([TXN_ID, INGESTED])
+    return stored.score(recent).select(TXN_ID, INGESTED, *PARTS.values(), "intercept", "probability")
