@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from paysight.functions.columns import nan_to_null
 from paysight.operators import predictors
 from paysight.schema import AMOUNT, CATEGORY, CHANNEL, FRAUD, PRICING, PROVIDER
+from paysight.storage import new_output_dir
 
 #: Predictors with the names of their parts of a score.
 PARTS = {AMOUNT: "amount_part", CATEGORY: "category_part", CHANNEL: "channel_part", PROVIDER: "provider_part", PRICING: "pricing_part"}
@@ -62,11 +63,19 @@ def fit_scorecard(df: DataFrame) -> Scorecard:
     Rows in the same five bins have equal inputs, so the regression runs over the combinations of bins with their
     counts. Only predictors with a strong information value take part.
     """
+    out = new_output_dir(df.sparkSession, "fit_scorecard")
+
+    def written(table: DataFrame, name: str) -> DataFrame:
+        # Small tables that are read several times, each made with a pass over all rows.
+        table.write.parquet(f"{out}/{name}")
+        return df.sparkSession.read.parquet(f"{out}/{name}")
+
     labelled = df.where(F.col(FRAUD).isNotNull())
-    cuts, woe = predictors.decile_cuts(labelled), predictors.woe_binning(labelled)
+    cuts, woe = written(predictors.decile_cuts(labelled), "cuts"), written(predictors.woe_binning(labelled), "woe")
     selected = sorted(r["feature"] for r in predictors.information_value(woe).where("selected").collect())
     label = (F.col(FRAUD) == 1).cast("double").alias("label")
-    combined = _with_bins(labelled, cuts).groupBy(label, *(f"_bin_{name}" for name in PARTS)).agg(F.count("*").cast("double").alias("n"))
+    combined = written(_with_bins(labelled, cuts).groupBy(label, *(f"_bin_{name}" for name in PARTS)).agg(
+        F.count("*").cast("double").alias("n")), "combined")
     totals = {r["label"]: r["n"] for r in combined.groupBy("label").agg(F.sum("n").alias("n")).collect()}
     coefficients, intercept, only = {}, None, next(iter(totals), None)
     if len(totals) == 2:
