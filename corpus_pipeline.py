@@ -16,10 +16,13 @@ from paysight.llm.common import keep, read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents without a language, and fill in ``lang`` where it is missing."""
-    labelled = docs.select("text", "lang")
-    known = language_id.predicted_languages(docs, labelled).where(F.col("lang_pred") != language_id.UNKNOWN)
-    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    """Drop documents without letters, and fill in ``lang`` where it is missing.
+
+    If no document has a ``lang`` to learn from, it stays null.
+    """
+    predicted = language_id.predicted_languages(docs, docs.select("text", "lang"))
+    known = predicted.where((F.col("lang_pred") != language_id.UNKNOWN) | F.col("text").rlike(r"\p{L}"))
+    return known.withColumn("lang", F.coalesce("lang", F.nullif("lang_pred", F.lit(language_id.UNKNOWN)))).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
