@@ -136,9 +136,14 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """The rows of ``docs`` that stay when each group keeps its document with the smallest ``doc_id``.
 
-    Rows that repeat the kept ``doc_id`` collapse to one when they are equal in every column. Rows without
+    A ``doc_id`` names one document: if several rows have it, one stays, the same in every run. Rows without
     ``doc_id`` stay, as they can't be named in a group.
     """
     groups = near_duplicate_groups(docs.where("doc_id IS NOT NULL"), shingle_words, max_bits)
-    dropped = keep(groups.where("doc_id <> component_id").select("doc_id").distinct(), "simhash")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    marked = keep(groups.groupBy("doc_id").agg(F.bool_or(F.col("doc_id") != F.col("component_id")).alias("dropped"), F.count("*").alias("uses"))
+                  .where("dropped OR uses > 1"), "simhash")
+    once = docs.join(marked, "doc_id", "left_anti").select(docs.columns)
+    repeated = docs.join(marked.where("NOT dropped"), "doc_id", "left_semi")
+    # Every task hands on one row of an id at most, however often it is repeated.
+    first = repeated.groupBy("doc_id").agg(F.min_by(F.struct(*docs.columns), F.xxhash64(*docs.columns)).alias("row"))
+    return once.unionByName(first.select("row.*"))
