@@ -96,13 +96,17 @@ def identify(text: str | None, languages: list[tuple[str, float]], cache: WordPh
 def labelled_text(labelled: DataFrame) -> dict[str, str]:
     """Text of each non-null ``lang``: the beginnings of ``SAMPLE_DOCUMENTS`` documents drawn by hash.
 
+    Beginnings without letters are left out and equal ones count once. They are joined in the order of the draw and cut
+    at ``SAMPLE_CHARACTERS``, so an automaton covers about 20 documents if they are long, and more if they are short.
+
     Equal texts hash alike, so the draw does not depend on how rows are stored. Every task passes on its own first
-    documents only, and what is collected is bounded by the number of languages.
+    hashes only, and what is collected is bounded by the number of languages.
     """
-    drawn = Window.partitionBy("lang").orderBy("hash", "text")
-    known = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select(
-        "lang", F.xxhash64("text").alias("hash"), F.substring("text", 1, DOCUMENT_CHARACTERS).alias("text"))
-    rows = known.withColumn("place", F.row_number().over(drawn)).where(F.col("place") <= SAMPLE_DOCUMENTS).collect()
+    known = labelled.where("lang IS NOT NULL").select("lang", F.substring("text", 1, DOCUMENT_CHARACTERS).alias("text"))
+    known = known.where(F.col("text").rlike(r"\p{L}")).withColumn("hash", F.xxhash64("text"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash")).alias("place")
+    drawn = known.select("lang", "hash").distinct().select("lang", "hash", place).where(F.col("place") <= SAMPLE_DOCUMENTS)
+    rows = known.join(F.broadcast(drawn), ["lang", "hash"]).groupBy("lang", "place").agg(F.min("text").alias("text")).collect()
     words: dict[str, list[str]] = {}
     for row in sorted(rows, key=lambda r: (r["lang"], r["place"])):
         words.setdefault(row["lang"], []).extend(LETTERS.findall(row["text"].lower()))
