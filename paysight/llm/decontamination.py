@@ -70,7 +70,7 @@ def _shingle_places(docs: DataFrame, shingles: DataFrame, lengths: list[int], bi
 
 
 def contaminated_words(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_WORDS,
-                       shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+                       shingle_words: int = SHINGLE_WORDS, with_text_key: bool = False) -> DataFrame:
     """Mark the words of documents that belong to a passage of a benchmark item.
 
     ``docs`` needs ``doc_id`` and ``text``, ``items`` needs ``item_id`` and ``text``. A passage is any
@@ -83,6 +83,7 @@ def contaminated_words(docs: DataFrame, items: DataFrame, window_words: int = WI
     size drops nearly all places of a text before anything is shuffled.
 
     Null and empty texts have no words; with no items, nothing is hit. Rows that repeat a document collapse to one.
+    ``with_text_key`` adds ``text_key``, the XXH64 value of the text.
     """
     windows = keep(item_windows(items, window_words), "decontamination")
     shingles = keep(window_shingles(windows, shingle_words), "decontamination")
@@ -115,11 +116,12 @@ def contaminated_words(docs: DataFrame, items: DataFrame, window_words: int = WI
         covered.cast("long").alias("n_hit"), F.array_sort(F.collect_set("item")).alias("items"))
     every = places.where("coalesce(at, 0) = 0").select("doc_id", "text_key", "n_words").distinct()
     return every.join(found, F.col("doc_id").eqNullSafe(F.col("id")) & F.col("text_key").eqNullSafe(F.col("key")), "left").select(
-        "doc_id", F.greatest("n_words", F.lit(0)).cast("long").alias("n_words"), F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
+        "doc_id", *(["text_key"] if with_text_key else []), F.greatest("n_words", F.lit(0)).cast("long").alias("n_words"), F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"))
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that hold no passage of an item."""
-    hit = keep(contaminated_words(docs.where("doc_id IS NOT NULL"), items).where("n_hit > 0").select("doc_id").distinct(), "decontamination")
-    return docs.join(hit, "doc_id", "left_anti").select(docs.columns)
+    """The rows of ``docs`` that hold no passage of an item, with or without ``doc_id``."""
+    found = contaminated_words(docs, items, with_text_key=True).where("n_hit > 0")
+    hit = keep(found.select(F.col("text_key").alias("_hit_text")).distinct(), "decontamination")
+    return docs.join(hit, F.xxhash64("text") == F.col("_hit_text"), "left_anti").select(docs.columns)
