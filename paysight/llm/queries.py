@@ -7,11 +7,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysight.llm import decontamination, exact_dedup, language_id, line_dedup, mixing, personal_data, simhash_dedup, token_counts, token_shards, toxicity
+from paysight.llm import (decontamination, exact_dedup, filter_audit, language_id, line_dedup, mixing, personal_data, quality, simhash_dedup,
+                          token_counts, token_shards, toxicity)
 from paysight.llm.common import read_table
 
 #: One part in three of all documents, by checksum of doc_id, is held out from learning.
 HELD_OUT = "crc32(cast(doc_id AS string)) % 3 = 1"
+#: For quality labels it is one part in five.
+QUALITY_HELD_OUT = "crc32(cast(doc_id AS string)) % 5 = 0"
 
 
 def mix_sources(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -80,3 +83,15 @@ def token_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """All texts as token sequences in training order; the vocabulary is found through ``TOKENIZER_DIR``."""
     vocabulary_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return token_shards.write_token_shards(read_table(spark, base_dir, "documents"), vocabulary_file)
+
+
+def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality of each document, learned from the labelled documents that are not held out."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", F.expr(QUALITY_HELD_OUT).alias("held_out"), "text")
+    labelled = quality.labelled_sample(docs, read_table(spark, base_dir, "labels").where(f"NOT ({QUALITY_HELD_OUT})"))
+    return quality.quality_scores(docs, labelled).drop("text")
+
+
+def filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What five text filters remove per language, in every order in which they can be applied."""
+    return filter_audit.filter_audit(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
