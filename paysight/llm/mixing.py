@@ -32,8 +32,10 @@ def source_targets(sources: DataFrame, weights: tuple[int, ...], max_epochs: int
     everything = Window.partitionBy()
     left = F.sum("source_size").over(everything) - F.coalesce(F.sum(most).over(before), F.lit(0))
     weight_left = F.sum("weight").over(everything) - F.coalesce(F.sum("weight").over(before), F.lit(0))
-    shares = weighted.withColumn("most", most.cast("double")).withColumn("share", left / weight_left)
-    free = F.min(F.when(F.col("most") > F.col("share") * F.col("weight"), F.struct(F.col("most") / F.col("weight"), "share")))
+    shares = weighted.select("source", "source_size", "weight", most.cast("double").alias("most"), (left / weight_left).alias("share"),
+                             F.row_number().over(order).alias("turn"))
+    # The first source in that order that stays below its limit has the share that all later ones get.
+    free = F.min(F.when(F.col("most") > F.col("share") * F.col("weight"), F.struct("turn", "share")))
     shares = shares.withColumn("free", free.over(everything)["share"])
     return shares.select("source", "source_size", F.coalesce(F.least("most", F.col("free") * F.col("weight")), "most").alias("target"))
 
@@ -105,10 +107,11 @@ def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epo
     Texts are read once and not shuffled, as the cut is one key per source. Documents without words are left out.
     """
     _, plan = mix_plan(docs, weights, max_epochs, seed)
-    plan = plan.select(F.col("source").alias("_of"), "epochs", "cut_key", "cut_words", "cut_size")
+    plan = plan.select(F.col("source").alias("_of"), F.col("epochs").alias("_epochs"), F.col("cut_key").alias("_cut"),
+                       (2 * F.col("cut_words") >= F.col("cut_size")).alias("_cut_fits"))
     key = F.xxhash64(F.lit(seed), "doc_id")
-    last = (key < F.col("cut_key")) | ((key == F.col("cut_key")) & (2 * F.col("cut_words") >= F.col("cut_size")))
-    copies = F.col("epochs") + F.coalesce(last, F.lit(False)).cast("int")
+    last = (key < F.col("_cut")) | ((key == F.col("_cut")) & F.col("_cut_fits"))
+    copies = F.col("_epochs") + F.coalesce(last, F.lit(False)).cast("int")
     has_words = F.coalesce(F.col("text").rlike(WORD), F.lit(False))
     joined = docs.where(has_words).join(plan, F.col("source").eqNullSafe(F.col("_of")))
     return joined.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies.cast("int")))).select(docs.columns)

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysight.llm import (decontamination, exact_dedup, filter_audit, language_id, line_dedup, mixing, personal_data, quality, simhash_dedup,
-                          token_counts, token_shards, toxicity)
+from paysight.llm import (decontamination, exact_dedup, filter_audit, language_id, line_dedup, mixing, personal_data, quality, ranked_search,
+                          simhash_dedup, token_counts, token_shards, toxicity)
 from paysight.llm.common import read_table
 
 #: One part in three of all documents, by checksum of doc_id, is held out from learning.
@@ -95,3 +95,8 @@ def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
     """What five text filters remove per language, in every order in which they can be applied."""
     return filter_audit.filter_audit(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
+
+
+def benchmark_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 50 documents that score highest for the terms of each benchmark item, where its text may come from."""
+    return ranked_search.ranked_search(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
