@@ -20,6 +20,9 @@ ITEM_BYTES = 4 << 20
 #: Documents of a block, on average, and dimensions in which their similarity is judged.
 BLOCK_DOCUMENTS = 64
 SKETCH_DIMENSIONS = 16
+#: Items that a shard is searched for at once, and numbers that the summaries of one posting list may have. Longer lists are read whole.
+ITEMS_AT_ONCE = 256
+SUMMARY_CELLS = 1 << 24
 #: One document in so many gives the first estimate of the score that is needed.
 FLOOR_SHARE = 16
 
@@ -36,8 +39,10 @@ def term_weight(documents: int, holding: int) -> int:
 
 def _spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The places start, start + 1, ... of every run, one run after the other."""
-    before = np.cumsum(sizes) - sizes
-    return np.repeat(starts - before, sizes) + np.arange(sizes.sum())
+    ends = np.cumsum(sizes)
+    places = np.repeat((starts - ends + sizes).astype(np.int32), sizes)
+    places += np.arange(len(places), dtype=np.int32)
+    return places
 
 
 class Shard:
@@ -49,75 +54,66 @@ class Shard:
     """
 
     def __init__(self, doc_ids: np.ndarray, sizes: np.ndarray, terms: np.ndarray, impacts: np.ndarray, n_terms: int):
-        self.doc_ids, self.sizes, self.terms, self.impacts, self.n_terms = doc_ids, sizes, terms, impacts, n_terms
+        self.doc_ids, self.sizes, self.terms, self.impacts = doc_ids, sizes, terms.astype(np.int32), impacts
         self.starts = np.cumsum(sizes) - sizes
         order = np.argsort(terms, kind="stable")
-        self.postings = np.repeat(np.arange(len(sizes)), sizes)[order]
+        self.postings, self.posted = np.repeat(np.arange(len(sizes)), sizes)[order], impacts[order]
         self.list_ends = np.searchsorted(terms[order], np.arange(n_terms + 1))
-        self.highest = np.zeros(n_terms, dtype=np.int64)
-        np.maximum.at(self.highest, terms, impacts)
-        signs = np.random.default_rng(7).choice(np.array([-1, 1], dtype=np.float32), (n_terms, SKETCH_DIMENSIONS))
-        sketch = np.add.reduceat(signs[terms] * impacts[:, None].astype(np.float32), self.starts) if len(terms) else signs[:0]
+        self.column = np.full(n_terms, -1, dtype=np.int32)
+        signs = np.random.default_rng(7).choice(np.array([-1, 1], dtype=np.float32), (SKETCH_DIMENSIONS, n_terms))
+        sketch = np.stack([np.add.reduceat(s[terms] * impacts.astype(np.float32), self.starts) for s in signs], axis=1)
         self.sketch = sketch / (np.linalg.norm(sketch, axis=1, keepdims=True) + 1e-9)
-        self.blocks: dict[int, tuple[np.ndarray, ...]] = {}
 
-    def list_blocks(self, term: int) -> tuple[np.ndarray, ...]:
-        """Documents of a term's posting list by block, the blocks' sizes, and the summaries as (block, term, impact).
+    def cluster(self, docs: np.ndarray) -> np.ndarray:
+        """The block of each document of a posting list.
 
         Documents drawn evenly from the list stand for the blocks, and every other one joins the most similar of them.
-        A list that makes up one block has no summary, as scoring its documents costs less.
         """
-        docs = self.postings[self.list_ends[term]:self.list_ends[term + 1]]
-        if len(docs) <= BLOCK_DOCUMENTS:
-            none = np.array([], dtype=np.int64)
-            return docs, np.array([len(docs)]), none, none, none
-        if term not in self.blocks:
-            count = -(-len(docs) // BLOCK_DOCUMENTS)
-            centres = self.sketch[docs[np.arange(count) * len(docs) // count]]
-            block = np.argmax(self.sketch[docs] @ centres.T, axis=1)
-            order = np.argsort(block, kind="stable")
-            docs, block = docs[order], block[order]
-            places = _spread(self.starts[docs], self.sizes[docs])
-            summary = np.zeros(count * self.n_terms, dtype=np.int64)
-            np.maximum.at(summary, np.repeat(block, self.sizes[docs]) * self.n_terms + self.terms[places], self.impacts[places])
-            held = np.flatnonzero(summary)
-            self.blocks[term] = docs, np.bincount(block, minlength=count), held // self.n_terms, held % self.n_terms, summary[held]
-        return self.blocks[term]
-
-    def search(self, terms: np.ndarray, most: int, floor: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the ``most`` best documents for an item with ``terms``; those below ``floor`` may be missing."""
-        wanted = np.zeros(self.n_terms, dtype=np.int64)
-        wanted[terms] = 1
-        seen = np.zeros(len(self.sizes), dtype=bool)
-        docs, scores = np.array([], dtype=np.int64), np.array([], dtype=np.int64)
-        lists = sorted((t for t in terms if self.highest[t]), key=lambda t: -self.highest[t])
-        left = int(self.highest[terms].sum())
-        for term in lists:
-            if left < floor:  # what remains can't lift a document that no earlier list has
-                break
-            left -= int(self.highest[term])
-            members, sizes, block, held, impact = self.list_blocks(term)
-            bounds = np.bincount(block, weights=impact * wanted[held], minlength=len(sizes)) if len(block) else np.array([np.inf])
-            ends = np.cumsum(sizes)
-            order, done, step = np.argsort(-bounds, kind="stable"), 0, 1
-            while done < len(order) and bounds[order[done]] >= floor:
-                chosen = order[done:done + step]
-                chosen = chosen[bounds[chosen] >= floor]
-                done, step = done + step, 2 * step
-                new = members[_spread(ends[chosen] - sizes[chosen], sizes[chosen])]
-                new = new[~seen[new]]
-                if not len(new):
-                    continue
-                seen[new] = True
-                places = _spread(self.starts[new], self.sizes[new])
-                found = np.add.reduceat(self.impacts[places] * wanted[self.terms[places]], np.cumsum(self.sizes[new]) - self.sizes[new])
-                good = found >= floor
-                docs, scores = np.concatenate([docs, new[good]]), np.concatenate([scores, found[good]])
-                best = np.lexsort((self.doc_ids[docs], -scores))[:most]
-                docs, scores = docs[best], scores[best]
-                if len(docs) == most:
-                    floor = max(floor, int(scores[-1]))
-        return self.doc_ids[docs], scores
+        count = -(-len(docs) // BLOCK_DOCUMENTS)
+        centres = self.sketch[docs[np.arange(count) * len(docs) // count]]
+        return np.argmax(self.sketch[docs] @ centres.T, axis=1)
+
+    def bounds(self, docs: np.ndarray, block: np.ndarray, items: list[np.ndarray]) -> np.ndarray:
+        """What the summary of each block scores for each of ``items``, as rows. Only the terms of these items are summarised."""
+        near, columns = np.unique(np.concatenate(items), return_inverse=True)
+        count = int(block.max()) + 1
+        if count * len(near) > SUMMARY_CELLS:
+            return np.full((len(items), count), np.iinfo(np.int64).max)
+        self.column[near] = np.arange(len(near))
+        places = _spread(self.starts[docs], self.sizes[docs])
+        column = self.column[self.terms[places]]
+        held = np.flatnonzero(column >= 0)
+        self.column[near] = -1
+        summary = np.zeros(len(near) * count, dtype=np.int64)
+        np.maximum.at(summary, column[held] * count + np.repeat(block.astype(np.int32), self.sizes[docs])[held], self.impacts[places[held]])
+        ends = np.cumsum([len(i) for i in items])
+        return np.add.reduceat(summary.reshape(len(near), count)[columns], ends - [len(i) for i in items], axis=0)
+
+    def search(self, items: list[np.ndarray], most: int, floors: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Ids and scores of the ``most`` best documents for each item, given by its terms; those below its floor may be missing.
+
+        Posting lists are added up one after the other, without the blocks that can't reach an item's floor. A document that
+        reaches it is in no such block of any list, so its score is complete.
+        """
+        scores = np.zeros((len(items), len(self.sizes)), dtype=np.int64)
+        item_of = np.repeat(np.arange(len(items)), [len(i) for i in items])
+        wanted = np.concatenate([*items, np.array([], dtype=np.int64)])
+        order = np.argsort(wanted, kind="stable")
+        terms, first = np.unique(wanted[order], return_index=True)
+        for term, holding in zip(terms, np.split(item_of[order], first[1:])):
+            part = slice(self.list_ends[term], self.list_ends[term + 1])
+            docs, posted = self.postings[part], self.posted[part]
+            if len(docs) > BLOCK_DOCUMENTS:
+                block = self.cluster(docs)
+                reached = self.bounds(docs, block, [items[i] for i in holding]) >= floors[holding, None]
+                posted = reached[:, block] * posted
+            scores[holding[:, None], docs] += posted
+        found = []
+        for row, floor in zip(scores, floors):
+            docs = np.flatnonzero(row >= floor)
+            best = docs[np.lexsort((self.doc_ids[docs], -row[docs]))[:most]]
+            found.append((self.doc_ids[best], row[best]))
+        return found
 
 
 def document_vectors(docs: DataFrame, vocabulary: dict[bytes, int]) -> DataFrame:
@@ -141,7 +137,7 @@ def document_vectors(docs: DataFrame, vocabulary: dict[bytes, int]) -> DataFrame
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(count, "doc_id long, n long, terms array<int>, uses array<int>")
 
 
-def _search_vectors(vectors: DataFrame, items: list[np.ndarray], weights: np.ndarray, documents: int, total: int, most: int, floors: list[int]) -> DataFrame:
+def _search_vectors(vectors: DataFrame, items: list[np.ndarray], weights: np.ndarray, documents: int, total: int, most: int, floors: np.ndarray) -> DataFrame:
     """The best documents of every shard: ``item`` (place in ``items``), ``doc_id`` and ``score``."""
     shared = vectors.sparkSession.sparkContext.broadcast((items, weights, floors))
 
@@ -156,7 +152,7 @@ def _search_vectors(vectors: DataFrame, items: list[np.ndarray], weights: np.nda
             length = np.repeat(50 + 50 * n * documents // total, sizes)
             impacts = weights[terms] * (1_000_000_000 * uses // (1000 * uses + 20 * length))
             shard = Shard(doc_ids, sizes, terms, impacts, len(weights))
-            found = [shard.search(item, most, floor) for item, floor in zip(items, floors)]
+            found = [f for i in range(0, len(items), ITEMS_AT_ONCE) for f in shard.search(items[i:i + ITEMS_AT_ONCE], most, floors[i:i + ITEMS_AT_ONCE])]
             places = np.repeat(np.arange(len(items), dtype=np.int32), [len(ids) for ids, _ in found])
             yield pa.RecordBatch.from_arrays([pa.array(places), *(pa.array(np.concatenate(c).astype(np.int64)) for c in zip(*found))],
                                              names=["item", "doc_id", "score"])
@@ -206,7 +202,7 @@ def _search_group(docs: DataFrame, items: DataFrame, most: int) -> DataFrame:
     for term, holding in vectors.select(F.explode("terms").alias("term")).groupBy("term").count().collect():  # one row per term of the items
         weights[term] = term_weight(documents, holding)
 
-    floors = [1] * len(numbers)
+    floors = np.ones(len(numbers), dtype=np.int64)
     some = vectors.where(F.pmod(F.xxhash64("doc_id"), F.lit(FLOOR_SHARE)) == 0)
     for item, floor in _ranked(_search_vectors(some, numbers, weights, documents, total, most, floors), most).where(F.col("rank") == most).select("item", "score").collect():
         floors[item] = floor

@@ -66,17 +66,17 @@ def test_items_in_several_groups(spark, corpus, monkeypatch):
     assert ranked_search.ranked_search(frames[0], frames[1].limit(0)).count() == 0
 
 
-def test_summaries_are_never_below_their_documents():
+def test_summaries_hold_the_largest_contribution_of_each_term():
     draw = np.random.default_rng(3)
     sizes = draw.integers(1, 12, 900)
     terms = np.concatenate([draw.choice(30, n, replace=False) for n in sizes])
     shard = ranked_search.Shard(np.arange(900), sizes, terms, draw.integers(1, 1000, len(terms)), 30)
     vectors = np.zeros((900, 30), dtype=int)
     vectors[np.repeat(np.arange(900), sizes), terms] = shard.impacts
+    items = [np.array([4]), np.array([0, 7, 29]), np.arange(30)]
     for term in range(30):
-        docs, counts, block, held, impact = shard.list_blocks(term)
-        assert sorted(docs) == np.flatnonzero(vectors[:, term]).tolist() and len(counts) > 1
-        summary = np.zeros((len(counts), 30), dtype=int)
-        summary[block, held] = impact
-        members = np.split(docs, np.cumsum(counts)[:-1])
-        assert all((summary[i] == vectors[m].max(axis=0)).all() for i, m in enumerate(members) if len(m))
+        docs = np.flatnonzero(vectors[:, term])
+        block = shard.cluster(docs)
+        assert len(set(block)) > 1
+        for item, bounds in zip(items, shard.bounds(docs, block, items)):
+            assert all(bounds[b] == vectors[docs[block == b]][:, item].max(axis=0).sum() for b in set(block))
