@@ -6,24 +6,19 @@ table, or the lines of files read from a landing folder by
 :func:`read_landing_lines`. Line 1 of every file is its header. Every other
 line becomes one typed row, or one quarantine row with a reason.
 
-All parsing is done with built-in functions (``from_csv`` for quoting, regular
-expressions for counting fields and checking numbers and times), so a file of
-any size is parsed row by row inside whole-stage code generation, never by
-Python.
+All parsing is done with built-in functions, never by Python, and a large file
+is read by many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paysight.functions.columns import MISSING_TOKENS, parse_instant
 from paysight.schema import TRANSACTION_FIELDS
 
-# The declared schema of a delivered line: every field is read as text first.
-LINE_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in TRANSACTION_FIELDS])
-
 INTEGER_FIELDS = ["CountryCode", "FraudResult"]
 NUMBER_FIELDS = ["Amount", "Value"]
 TIME_FIELD = "TransactionStartTime"
@@ -46,11 +41,10 @@ INGESTED_SCHEMA = T.StructType(
 
 QUARANTINE_COLUMNS = ["file_name", "line_no", "line", "reason"]
 
-# A double-quoted piece. A field with doubled quotes inside is several of them in a row.
-_QUOTED_FIELD = r'"[^"]*"'
+# A comma with the field after it. Commas inside a double-quoted piece belong to the field.
+_NEXT_FIELD = r',((?:[^",]++|"[^"]*+")*+)'
 _INTEGER_TEXT = r"^[+-]?\d+$"
 _NUMBER_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
-_CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
 
 def clean_line(line: Column) -> Column:
@@ -58,14 +52,17 @@ def clean_line(line: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(line, "^\ufeff", ""), "\r+$", "")
 
 
-def field_count(line: Column) -> Column:
-    """Number of comma-separated fields, counting only commas outside quotes.
+def split_fields(line: Column) -> Column:
+    """The fields of a line as an array, split on commas outside double quotes. NULL when quotes are unbalanced.
 
-    NULL when quotes are unbalanced, so such lines are rejected.
+    A field that is quoted as a whole loses its quotes, and a doubled quote inside it is one quote. Other quotes are
+    part of the text.
     """
-    bare = F.regexp_replace(line, _QUOTED_FIELD, "")
-    commas = F.length(bare) - F.length(F.regexp_replace(bare, ",", ""))
-    return F.when(~bare.contains('"'), commas + 1)
+    found = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_NEXT_FIELD), 1)
+    unquoted = F.transform(found, lambda f: F.when(
+        f.rlike('(?s)^".*"$'), F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f))
+    quotes = F.length(line) - F.length(F.replace(line, F.lit('"')))
+    return F.when(quotes == 0, F.split(line, ",", -1)).when(quotes % 2 == 0, unquoted)
 
 
 def missing_to_null(text: Column) -> Column:
@@ -82,12 +79,11 @@ def parse_lines(lines: DataFrame, header_line: int = 1) -> DataFrame:
     """
     data = lines.where(F.col("line_no") > header_line)
     text = clean_line(F.col("line"))
-    fields = F.from_csv(text, LINE_SCHEMA.simpleString(), _CSV_OPTIONS)
     raw = data.select(
         "file_name", F.col("line_no").cast("bigint").alias("line_no"), "line",
-        text.alias("_text"), field_count(text).alias("_n"), fields.alias("_f"),
+        text.alias("_text"), split_fields(text).alias("_f"),
     )
-    values = {c: missing_to_null(F.col(f"_f.{c}")) for c in TRANSACTION_FIELDS}
+    values = {c: missing_to_null(F.get("_f", F.lit(i))) for i, c in enumerate(TRANSACTION_FIELDS)}
     typed = {}
     bad = []
     for c in TRANSACTION_FIELDS:
@@ -107,9 +103,9 @@ def parse_lines(lines: DataFrame, header_line: int = 1) -> DataFrame:
         bad.append((c, v.isNotNull() & (typed[c].isNull() | ~ok)))
     reason = (
         F.when(F.col("_text") == "", F.lit("blank line"))
-        .when(F.col("_n").isNull(), F.lit("unbalanced quotes"))
-        .when(F.col("_n") != len(TRANSACTION_FIELDS),
-              F.concat(F.lit("expected 16 fields, found "), F.col("_n").cast("string")))
+        .when(F.col("_f").isNull(), F.lit("unbalanced quotes"))
+        .when(F.size("_f") != len(TRANSACTION_FIELDS),
+              F.concat(F.lit("expected 16 fields, found "), F.size("_f").cast("string")))
         .when(values["TransactionId"].isNull(), F.lit("empty TransactionId"))
     )
     for c, is_bad in bad:
@@ -146,35 +142,39 @@ def file_report(lines: DataFrame, header_line: int = 1) -> DataFrame:
     )
 
 
-def lines_of_files(files: DataFrame, root: str) -> DataFrame:
-    """Split whole-file rows ``(path, value)`` into ``(file_name, line_no, line)``.
+def read_landing_text(spark: SparkSession, root: str, stream: bool = False) -> DataFrame:
+    """Every line of the CSV files under ``root``: ``file_name`` (relative to ``root``), ``split_start`` and ``line``.
 
-    ``file_name`` is the path relative to ``root``. A final newline ends the
-    last line rather than starting an empty one.
+    Spark cuts large files into splits, each read by one task; ``split_start`` is the byte at which a line's split
+    begins. ``number_lines`` turns that into line numbers. With ``stream=True`` new files are picked up as they land.
     """
-    root_path = root.rstrip("/").split(":", 1)[-1].lstrip("/")
-    rel = F.regexp_extract(F.col("path"), "^.*?" + _escape_regex(root_path) + "/(.*)$", 1)
-    body = F.regexp_replace(F.col("value"), "\n$", "")
-    return files.select(rel.alias("file_name"), F.posexplode(F.split(body, "\n")).alias("pos", "line")).select(
-        "file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"
+    reader = spark.readStream if stream else spark.read
+    files = (
+        reader.format("text").schema("line string").option("lineSep", "\n")
+        .option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv").load(root)
     )
+    root_path = root.rstrip("/").split(":", 1)[-1].lstrip("/")
+    name = F.regexp_extract(F.col("_metadata.file_path"), "^.*?" + _escape_regex(root_path) + "/(.*)$", 1)
+    return files.select(name.alias("file_name"), F.col("_metadata.file_block_start").alias("split_start"), "line")
 
 
-def read_landing_lines(spark: SparkSession, root: str, stream: bool = False) -> DataFrame:
-    """Every line of the CSV files under ``root``, as ``(file_name, line_no, line)``.
+def number_lines(text: DataFrame) -> DataFrame:
+    """``file_name``, ``line_no`` (from 1) and ``line`` of what ``read_landing_text`` returns.
 
-    Each file is read whole (``wholetext``), so line numbers are exact however
-    the files are split into tasks. With ``stream=True`` new files are picked
-    up as they land.
+    A task reads the lines of a split one after the other, so their row ids count up from the split's lowest. The lines of a file's
+    earlier splits come before that: a running total over one row per split. No file passes through a single task.
     """
-    reader = spark.readStream if stream else spark.read
-    files = (
-        reader.format("text").schema("value string").option("wholetext", True)
-        .option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv")
-        .load(root)
-        .select(F.col("_metadata.file_path").alias("path"), "value")
-    )
-    return lines_of_files(files, root)
+    rows = text.select("*", F.monotonically_increasing_id().alias("_row"))
+    splits = rows.groupBy("file_name", "split_start").agg(F.min("_row").alias("_first"), F.count("*").alias("_lines"))
+    earlier = F.sum("_lines").over(Window.partitionBy("file_name").orderBy("split_start")) - F.col("_lines")
+    splits = splits.select("file_name", "split_start", (earlier - F.col("_first") + 1).alias("_offset"))
+    return rows.join(splits, ["file_name", "split_start"]).select(
+        "file_name", (F.col("_row") + F.col("_offset")).alias("line_no"), "line")
+
+
+def read_landing_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every line of the CSV files under ``root``, as ``(file_name, line_no, line)``."""
+    return number_lines(read_landing_text(spark, root))
 
 
 def _escape_regex(text: str) -> str:

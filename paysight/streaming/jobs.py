@@ -156,19 +156,19 @@ def first_deliveries(stream: DataFrame, table: str, checkpoint: str, available_n
     return _run(builder, available_now)
 
 
-def ingest_csv_stream(lines: DataFrame, table: str, quarantine: str, checkpoint: str,
+def ingest_csv_stream(text: DataFrame, table: str, quarantine: str, checkpoint: str,
                       available_now: bool = True):
     """Parse landing files as they arrive; append accepted rows and quarantined lines.
 
-    ``lines`` is :func:`paysight.sources.csv_feed.read_landing_lines` with
+    ``text`` is :func:`paysight.sources.csv_feed.read_landing_text` with
     ``stream=True``. A replayed micro-batch overwrites its own folders only.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = csv_feed.parse_lines(batch).persist()
+        parsed = csv_feed.parse_lines(csv_feed.number_lines(batch)).persist()
         csv_feed.accepted_rows(parsed).write.mode("overwrite").parquet(f"{table}/{BATCH}={batch_id}")
         csv_feed.rejected_lines(parsed).write.mode("overwrite").parquet(f"{quarantine}/{BATCH}={batch_id}")
         parsed.unpersist()
 
-    builder = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    builder = text.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return _run(builder, available_now)

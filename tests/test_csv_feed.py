@@ -18,6 +18,7 @@ LINES = [
     (line(), None),
     (line(tid="T2", amount="1150.0", ts="2018-11-15T09:31:37+03:00") + "\r", None),
     (line(tid="T3", cust="NA", cat='"air, ""time"""', ts="2018-11-15 06:31:37", pricing="unknown"), None),
+    (line(tid="T11", cat='x"a,b"y', cust='"C1"'), None),
     (line(tid="T4", amount="N/A", value="null", fraud="None", ts="NaN"), None),
     ("", "blank line"),
     (line(tid="T5", ts="2019-02-30T00:00:00Z"), "unparseable TransactionStartTime"),
@@ -40,7 +41,7 @@ def lines_frame(spark):
 def test_accepted_rows_are_typed(spark):
     parsed = csv_feed.parse_lines(lines_frame(spark))
     got = {r.TransactionId: r for r in csv_feed.accepted_rows(parsed).collect()}
-    assert sorted(got) == ["T1", "T2", "T3", "T4"]
+    assert sorted(got) == ["T1", "T11", "T2", "T3", "T4"]
     utc = dt.datetime(2018, 11, 15, 6, 31, 37)
     assert got["T1"].TransactionStartTime == utc and got["T2"].TransactionStartTime == utc
     assert got["T3"].TransactionStartTime == utc
@@ -48,6 +49,7 @@ def test_accepted_rows_are_typed(spark):
     assert got["T1"].CountryCode == 254 and got["T1"].FraudResult == 0
     assert got["T3"].CustomerId is None and got["T3"].ProductCategory == 'air, "time"'
     assert got["T3"].PricingStrategy == "unknown"
+    assert got["T11"].ProductCategory == 'x"a,b"y' and got["T11"].CustomerId == "C1"
     t4 = got["T4"]
     assert t4.Amount is None and t4.Value is None and t4.FraudResult is None and t4.TransactionStartTime is None
 
@@ -62,6 +64,22 @@ def test_rejected_lines_carry_reason(spark):
 def test_file_report_balances(spark):
     report = {r.file_name: r for r in csv_feed.file_report(lines_frame(spark)).collect()}
     main = report["landing/d1/part-1.csv"]
-    assert (main.data_lines, main.accepted, main.rejected) == (len(LINES) - 1, 4, len(LINES) - 5)
+    assert (main.data_lines, main.accepted, main.rejected) == (len(LINES) - 1, 5, len(LINES) - 6)
     empty = report["landing/d1/only-header.csv"]
     assert (empty.data_lines, empty.accepted, empty.rejected) == (0, 0, 0)
+
+
+def test_lines_are_numbered_across_splits(spark, tmp_path):
+    texts = {"a.csv": [line(tid=f"T{i}") for i in range(3000)], "day/b.csv": ["one", "", "three\r"], "day/c.csv": [""], "d.csv": ["x" * 5000, "y"] * 40}
+    for name, lines in texts.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes("\n".join(lines).encode() + (b"\n" if name != "d.csv" else b""))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "7000")
+    try:
+        text = csv_feed.read_landing_text(spark, str(tmp_path))
+        assert text.where("file_name = 'a.csv'").select("split_start").distinct().count() > 20
+        found = sorted(map(tuple, csv_feed.read_landing_lines(spark, str(tmp_path)).collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert found == sorted((name, i, t) for name, lines in texts.items() for i, t in enumerate(lines, 1))
