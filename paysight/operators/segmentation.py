@@ -1,9 +1,9 @@
 """Proxy high-risk label: cluster customers on scaled RFM and flag the least engaged cluster.
 
 Fitting z-scores recency, frequency and monetary value (population deviation,
-scale 1 for a constant column), runs MLlib K-Means from several seeds, refines
-the fits with exact Lloyd steps, so that every centroid is the mean of its
-members, and keeps the cheapest. Clusters are renumbered by ascending
+scale 1 for a constant column), runs K-Means from several seeds on a small
+weighted sample, refines the results over all customers with exact Lloyd steps,
+so that every centroid is the mean of its members, and keeps the cheapest. Clusters are renumbered by ascending
 (frequency, monetary, recency) centroid, so numbering does not depend on the
 seed. Each cluster gets ``risk_score`` = average rank of its mean frequency +
 average rank of its mean monetary value (unscaled); the lowest score is high
@@ -17,19 +17,19 @@ shuffle.
 from __future__ import annotations
 
 import json
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark import StorageLevel
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysight.schema import CUSTOMER
 
-# K-Means starts submitted to the cluster at the same time.
-MAX_CONCURRENT_STARTS = 10
+#: Customers, on average, in the sample that K-Means starts from.
+SAMPLE_CUSTOMERS = 5_000
+#: Different results on the sample that are refined over all customers, cheapest first.
+REFINED_STARTS = 10
 
 RFM = ["recency", "frequency", "monetary"]
 
@@ -148,18 +148,40 @@ def rfm_scaling(rfm: DataFrame) -> tuple[list[float], list[float]]:
     return means, scales
 
 
+def sample_clustering(points: np.ndarray, weights: np.ndarray, k: int, seed: int, max_iter: int = 300) -> tuple[float, list[list[float]]]:
+    """Cost and centroids of one K-Means run over weighted points.
+
+    Even seeds start from far-apart points (k-means++), odd ones from any points, as either way can miss the best
+    clustering on its own.
+    """
+    draw = np.random.default_rng(seed)
+    centroids = points[draw.choice(len(points), k if seed % 2 else 1, replace=False, p=weights / weights.sum())]
+    while len(centroids) < k:
+        cost = weights * ((points[:, None] - centroids) ** 2).sum(-1).min(1)
+        if not cost.any():
+            break
+        centroids = np.vstack([centroids, points[draw.choice(len(points), p=cost / cost.sum())]])
+    for _ in range(max_iter):
+        distances = ((points[:, None] - centroids) ** 2).sum(-1)
+        nearest = distances.argmin(1)
+        members = [nearest == c for c in range(len(centroids))]
+        moved = np.array([np.average(points[m], axis=0, weights=weights[m]) if m.any() else c for m, c in zip(members, centroids)])
+        if np.allclose(moved, centroids, rtol=0, atol=1e-9):
+            break
+        centroids = moved
+    return float(weights @ distances.min(1)), sorted(centroids.tolist())
+
+
 class RiskLabeller:
     """Fits a :class:`RiskLabelModel` on a customer table with RFM columns.
 
-    ``restarts`` K-Means fits (seeds ``seed``, ``seed + 1``, ...) run with each of MLlib's two ways to choose the
-    first centroids, as either one can miss the best clustering on its own. Every distinct result is refined by
-    Lloyd steps until no customer changes cluster, and the cheapest one stays. There are fewer than ``k`` clusters
-    only if there are fewer distinct RFM points.
+    ``restarts`` K-Means runs (seeds ``seed``, ``seed + 1``, ...) on a sample give the starts. The cheapest distinct results are
+    refined by Lloyd steps over all customers until none changes cluster, and the cheapest one stays. There are fewer
+    than ``k`` clusters only if there are fewer distinct RFM points.
     """
 
-    def __init__(self, k: int = 3, restarts: int = 10, seed: int = 42, max_iter: int = 300, tol: float = 1e-6):
+    def __init__(self, k: int = 3, restarts: int = 100, seed: int = 42):
         self.k, self.restarts, self.seed = k, restarts, seed
-        self.max_iter, self.tol = max_iter, tol
 
     def fit(self, rfm: DataFrame) -> RiskLabelModel:
         present = rfm.where(F.col("recency").isNotNull()).select(CUSTOMER, *RFM)
@@ -168,32 +190,32 @@ class RiskLabeller:
             return RiskLabelModel([0.0] * len(RFM), [1.0] * len(RFM), [[0.0] * len(RFM)], 0)
         means, scales = rfm_scaling(present)
         zs = [_z(c, m, s).alias(f"z_{c}") for c, m, s in zip(RFM, means, scales)]
-        # A hash layout makes each fit independent of the input's partitioning.
-        scaled = present.select(CUSTOMER, *RFM, *zs).repartition(CUSTOMER).sortWithinPartitions(CUSTOMER)
-        vec = VectorAssembler(inputCols=[f"z_{c}" for c in RFM], outputCol="features").transform(scaled)
-        vec = vec.persist(StorageLevel.MEMORY_AND_DISK)
+        scaled = present.select(CUSTOMER, *RFM, *zs).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            vec.count()
-            starts = self._starts(vec, points) if points > 1 else [[[0.0] * len(RFM)]]
-            return self._label(vec, means, scales, self._settled(vec, starts))
+            starts = self._starts(scaled, points) if points > 1 else [[[0.0] * len(RFM)]]
+            return self._label(scaled, means, scales, self._settled(scaled, starts))
         finally:
-            vec.unpersist()
-
-    def _starts(self, vec: DataFrame, k: int) -> list[list[list[float]]]:
-        """Centroids of every fit, equal results once."""
-        def start(choice: tuple[str, int]) -> list[list[float]]:
-            mode, seed = choice
-            km = KMeans(k=k, seed=seed, initMode=mode, maxIter=self.max_iter, tol=self.tol,
-                        featuresCol="features", predictionCol="_c")
-            return sorted(list(map(float, c)) for c in km.fit(vec).clusterCenters())
-
-        # The fits are independent Spark jobs; submitting them together lets their small stages share the executors.
-        choices = [(mode, self.seed + i) for mode in ("k-means||", "random") for i in range(self.restarts)]
-        with ThreadPoolExecutor(max_workers=MAX_CONCURRENT_STARTS) as pool:
-            found = list(pool.map(start, choices))
-        return list({tuple(round(x, 4) for c in centroids for x in c): centroids for centroids in found}.values())
-
-    def _settled(self, vec: DataFrame, starts: list[list[list[float]]]) -> list[list[float]]:
+            scaled.unpersist()
+
+    def _starts(self, scaled: DataFrame, k: int) -> list[list[list[float]]]:
+        """Centroids of the cheapest runs on the sample, equal results once.
+
+        Half of the sample is drawn evenly and half by squared distance from the mean, so that the few busiest customers, who
+        can make up a cluster of their own, are in it at any scale. Weights undo the uneven draw. The draw hashes
+        customer ids, so it doesn't depend on partitions.
+        """
+        zcols = [F.col(f"z_{c}") for c in RFM]
+        far = sum((z * z for z in zcols), F.lit(0.0))
+        n, spread = scaled.agg(F.count("*"), F.sum(far)).first()
+        chance = F.lit(1.0) if n <= SAMPLE_CUSTOMERS else F.least(F.lit(1.0), SAMPLE_CUSTOMERS / 2 * (1 / F.lit(float(n)) + far / F.lit(spread)))
+        even = (F.xxhash64(F.lit(self.seed), CUSTOMER) / F.lit(2.0 ** 64)) + 0.5
+        drawn = scaled.select(CUSTOMER, *zcols, (1 / chance).alias("weight")).where(even < 1 / F.col("weight")).toPandas().sort_values(CUSTOMER)
+        points, weights = drawn[[f"z_{c}" for c in RFM]].to_numpy(), drawn["weight"].to_numpy()
+        found = sorted(sample_clustering(points, weights, k, self.seed + i) for i in range(self.restarts))
+        distinct = {tuple(round(x, 4) for c in centroids for x in c): centroids for _, centroids in found}
+        return list(distinct.values())[:REFINED_STARTS]
+
+    def _settled(self, scaled: DataFrame, starts: list[list[list[float]]]) -> list[list[float]]:
         """The cheapest of ``starts`` after Lloyd steps; one pass moves all starts that haven't settled.
 
         A start has settled when the checksum of all customers' clusters has occurred before.
@@ -205,7 +227,7 @@ class RiskLabeller:
             placed = F.explode(F.array(*(
                 F.struct(F.lit(i).alias("start"), nearest_centroid(zcols, centroids).alias("c"),
                          squared_distance(zcols, centroids).alias("d")) for i, (centroids, _) in moving.items()))).alias("p")
-            rows = vec.select(CUSTOMER, *zcols, placed).groupBy("p.start", "p.c").agg(
+            rows = scaled.select(CUSTOMER, *zcols, placed).groupBy("p.start", "p.c").agg(
                 *(F.avg(z).alias(f"a{j}") for j, z in enumerate(zcols)), F.sum("p.d").alias("cost"),
                 F.sum(F.xxhash64(CUSTOMER, "p.c").cast("decimal(38,0)")).alias("members")).collect()
             for i, (_, seen) in list(moving.items()):
@@ -220,12 +242,12 @@ class RiskLabeller:
                     moving[i] = (centroids, seen | {members})
         return min(done)[1]
 
-    def _label(self, vec: DataFrame, means, scales, centroids) -> RiskLabelModel:
+    def _label(self, scaled: DataFrame, means, scales, centroids) -> RiskLabelModel:
         # Renumber by ascending (frequency, monetary, recency) centroid.
         centroids = sorted(centroids, key=lambda c: (c[1], c[2], c[0]))
         zcols = [F.col(f"z_{c}") for c in RFM]
         stats = (
-            vec.select(nearest_centroid(zcols, centroids).alias("cluster"), "frequency", "monetary")
+            scaled.select(nearest_centroid(zcols, centroids).alias("cluster"), "frequency", "monetary")
             .groupBy("cluster")
             .agg(F.count(F.lit(1)).alias("customers"), F.avg("frequency").alias("mean_frequency"),
                  F.avg("monetary").alias("mean_monetary"))
