@@ -27,9 +27,9 @@ from pyspark.sql import functions as F
 from paysight.schema import CUSTOMER
 
 #: Customers, on average, in the sample that K-Means starts from.
-SAMPLE_CUSTOMERS = 5_000
-#: Different results on the sample that are refined over all customers, cheapest first.
-REFINED_STARTS = 10
+SAMPLE_CUSTOMERS = 20_000
+#: Different results that are refined over the whole sample, and then over all customers, cheapest first.
+REFINED_ON_SAMPLE, REFINED_STARTS = 10, 3
 
 RFM = ["recency", "frequency", "monetary"]
 
@@ -148,11 +148,11 @@ def rfm_scaling(rfm: DataFrame) -> tuple[list[float], list[float]]:
     return means, scales
 
 
-def sample_clustering(points: np.ndarray, weights: np.ndarray, k: int, seed: int, max_iter: int = 300) -> tuple[float, list[list[float]]]:
-    """Cost and centroids of one K-Means run over weighted points.
+def first_centroids(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """Points to start K-Means from.
 
-    Even seeds start from far-apart points (k-means++), odd ones from any points, as either way can miss the best
-    clustering on its own.
+    Even seeds take far-apart points (k-means++), odd ones any points, as either way can miss the best clustering on
+    its own.
     """
     draw = np.random.default_rng(seed)
     centroids = points[draw.choice(len(points), k if seed % 2 else 1, replace=False, p=weights / weights.sum())]
@@ -161,17 +161,27 @@ def sample_clustering(points: np.ndarray, weights: np.ndarray, k: int, seed: int
         if not cost.any():
             break
         centroids = np.vstack([centroids, points[draw.choice(len(points), p=cost / cost.sum())]])
+    return centroids
+
+
+def local_clustering(points: np.ndarray, weights: np.ndarray, centroids: np.ndarray, max_iter: int = 300) -> tuple[float, list[list[float]]]:
+    """Cost and centroids after Lloyd steps over weighted points."""
     for _ in range(max_iter):
         distances = ((points[:, None] - centroids) ** 2).sum(-1)
         nearest = distances.argmin(1)
         members = [nearest == c for c in range(len(centroids))]
-        moved = np.array([np.average(points[m], axis=0, weights=weights[m]) if m.any() else c for m, c in zip(members, centroids)])
+        moved = np.array([weights[m] @ points[m] / weights[m].sum() if m.any() else c for m, c in zip(members, centroids)])
         if np.allclose(moved, centroids, rtol=0, atol=1e-9):
             break
         centroids = moved
     return float(weights @ distances.min(1)), sorted(centroids.tolist())
 
 
+def cheapest(found: list[tuple[float, list[list[float]]]], most: int) -> list[list[list[float]]]:
+    """Centroids of the cheapest results, nearly equal ones once."""
+    return list({tuple(round(x, 4) for c in centroids for x in c): centroids for _, centroids in sorted(found)}.values())[:most]
+
+
 class RiskLabeller:
     """Fits a :class:`RiskLabelModel` on a customer table with RFM columns.
 
@@ -211,9 +221,10 @@ class RiskLabeller:
         even = (F.xxhash64(F.lit(self.seed), CUSTOMER) / F.lit(2.0 ** 64)) + 0.5
         drawn = scaled.select(CUSTOMER, *zcols, (1 / chance).alias("weight")).where(even < 1 / F.col("weight")).toPandas().sort_values(CUSTOMER)
         points, weights = drawn[[f"z_{c}" for c in RFM]].to_numpy(), drawn["weight"].to_numpy()
-        found = sorted(sample_clustering(points, weights, k, self.seed + i) for i in range(self.restarts))
-        distinct = {tuple(round(x, 4) for c in centroids for x in c): centroids for _, centroids in found}
-        return list(distinct.values())[:REFINED_STARTS]
+        some, of_some = (points[::4], weights[::4]) if len(points) > SAMPLE_CUSTOMERS / 4 else (points, weights)
+        found = [local_clustering(some, of_some, first_centroids(some, of_some, k, self.seed + i)) for i in range(self.restarts)]
+        found = [local_clustering(points, weights, np.array(c)) for c in cheapest(found, REFINED_ON_SAMPLE)]
+        return cheapest(found, REFINED_STARTS)
 
     def _settled(self, scaled: DataFrame, starts: list[list[list[float]]]) -> list[list[float]]:
         """The cheapest of ``starts`` after Lloyd steps; one pass moves all starts that haven't settled.
