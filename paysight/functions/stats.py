@@ -78,12 +78,14 @@ def exact_quantiles(
     probs: Mapping[str, float],
     by: Sequence[str] = (),
     buckets: int | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Exact percentiles with linear interpolation between the two nearest ranks
     (the median of 1, 2, 3, 10 is 2.5), over the non-null values of ``value``.
 
     Returns one row per ``by`` group that has a value: the group columns,
     ``n`` (the non-null count) and one double column per entry of ``probs``.
+    With ``weight``, a column of whole numbers, a row counts as so many rows.
     Without ``by`` there is always one row, with ``n`` 0 and nulls if there is no value.
     """
     by = list(by)
@@ -91,7 +93,7 @@ def exact_quantiles(
     counts = (
         df.where(v.isNotNull())
         .groupBy(*by, v.alias("_v"))
-        .agg(F.count(F.lit(1)).alias("_w"))
+        .agg((F.sum(weight) if weight else F.count(F.lit(1))).alias("_w"))
     )
     ranked = running_totals(counts, ["_v"], ["_w"], by, buckets)
     ranked = ranked.withColumn("_start", F.col("cum__w") - F.col("_w"))

@@ -30,11 +30,11 @@ SMOOTHING = 0.5
 STRONG_IV = 0.3
 
 
-def decile_cuts(df: DataFrame, column: str = AMOUNT) -> DataFrame:
+def decile_cuts(df: DataFrame, column: str = AMOUNT, weight: str | None = None) -> DataFrame:
     """One row holding ``_cuts``: the exact 10th..90th percentiles of ``column``
-    (NaN as null, linear interpolation)."""
-    values = df.select(nan_to_null(column).alias("_x"))
-    q = exact_quantiles(values, "_x", DECILES).select(F.array(*[F.col(k) for k in DECILES]).alias("_cuts"))
+    (NaN as null, linear interpolation). A row counts ``weight`` times."""
+    values = df.select(nan_to_null(column).alias("_x"), (F.col(weight) if weight else F.lit(1)).alias("_n"))
+    q = exact_quantiles(values, "_x", DECILES, weight="_n").select(F.array(*[F.col(k) for k in DECILES]).alias("_cuts"))
     # A column with no value still gets its one row, with no cuts.
     one = df.sparkSession.range(1).join(q, how="left")
     return one.select(F.coalesce("_cuts", F.array().cast("array<double>")).alias("_cuts"))
@@ -76,17 +76,18 @@ def binned_pairs(df: DataFrame, cuts: DataFrame, numeric: str = AMOUNT,
     )
 
 
-def woe_binning(df: DataFrame, label: str = FRAUD) -> DataFrame:
+def woe_binning(df: DataFrame, label: str = FRAUD, weight: str | None = None) -> DataFrame:
     """Weight of evidence of ``label`` = 1 in every bin of every candidate predictor.
 
-    Rows with a null label are left out; repeated rows count every time.
+    Rows with a null label are left out; repeated rows count every time, and a row counts ``weight`` times.
     """
     labelled = df.where(F.col(label).isNotNull()).withColumn("_y", F.col(label).cast("long"))
-    cuts = decile_cuts(labelled)
-    pairs = binned_pairs(labelled, cuts, keep=["_y"])
+    labelled = labelled.withColumn("_n", F.col(weight) if weight else F.lit(1))
+    cuts = decile_cuts(labelled, weight="_n")
+    pairs = binned_pairs(labelled, cuts, keep=["_y", "_n"])
     counts = pairs.groupBy("feature", "bin", "lower", "upper").agg(
-        F.sum(F.when(F.col("_y") == 1, 1).otherwise(0)).cast("long").alias("events"),
-        F.sum(F.when(F.col("_y") == 1, 0).otherwise(1)).cast("long").alias("non_events"),
+        F.sum(F.when(F.col("_y") == 1, F.col("_n")).otherwise(0)).cast("long").alias("events"),
+        F.sum(F.when(F.col("_y") == 1, 0).otherwise(F.col("_n"))).cast("long").alias("non_events"),
     )
     # The counted table has one row per (feature, bin): a few dozen rows.
     per_feature = Window.partitionBy("feature")

@@ -102,15 +102,16 @@ def score(model, rows: DataFrame) -> DataFrame:
 
 
 def binary_metrics(scored: DataFrame, label: str = LABEL, prob: str = PROBABILITY,
-                   threshold: float = THRESHOLD) -> DataFrame:
-    """One row: auc, gini, ks, pr_auc, f1, positives, negatives, computed exactly.
+                   threshold: float = THRESHOLD, weight: str | None = None) -> DataFrame:
+    """One row: auc, gini, ks, pr_auc, f1, positives, negatives, computed exactly. A row counts ``weight`` times.
 
     Rows are first counted per distinct score; the running counts of rows
     scoring at least each score then give every metric, ties included.
     """
     y = F.col(label).cast("long")
+    n = F.col(weight) if weight else F.lit(1)
     per_score = scored.where(y.isNotNull() & F.col(prob).isNotNull()).groupBy(F.col(prob).alias("_s")).agg(
-        F.sum(y).alias("_pos"), F.sum(1 - y).alias("_neg"),
+        F.sum(y * n).alias("_pos"), F.sum((1 - y) * n).alias("_neg"),
     ).withColumn("_desc", -F.col("_s"))
     cum = running_totals(per_score, ["_desc"], ["_pos", "_neg"])
     totals = per_score.agg(F.sum("_pos").alias("P"), F.sum("_neg").alias("N"))

@@ -10,9 +10,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysight.functions.columns import nan_to_null
+from paysight.functions.columns import nan_to_null, parse_instant, utc_date
 from paysight.operators import predictors
-from paysight.schema import AMOUNT, CATEGORY, CHANNEL, FRAUD, PRICING, PROVIDER
+from paysight.operators.risk_model import binary_metrics
+from paysight.schema import AMOUNT, CATEGORY, CHANNEL, FRAUD, PRICING, PROVIDER, START_TIME
 from paysight.storage import new_output_dir
 
 #: Predictors with the names of their parts of a score.
@@ -57,8 +58,8 @@ class Scorecard:
                             F.lit(self.intercept).cast("double").alias("intercept"), probability.cast("double").alias("probability"))
 
 
-def fit_scorecard(df: DataFrame) -> Scorecard:
-    """Fit a scorecard on the rows of ``df`` with a fraud label, repeats included.
+def fit_scorecard(df: DataFrame, weight: str | None = None) -> Scorecard:
+    """Fit a scorecard on the rows of ``df`` with a fraud label, repeats included. A row counts ``weight`` times.
 
     Rows in the same five bins have equal inputs, so the regression runs over the combinations of bins with their
     counts. Only predictors with a strong information value take part.
@@ -71,11 +72,11 @@ def fit_scorecard(df: DataFrame) -> Scorecard:
         return df.sparkSession.read.parquet(f"{out}/{name}")
 
     labelled = df.where(F.col(FRAUD).isNotNull())
-    cuts, woe = written(predictors.decile_cuts(labelled), "cuts"), written(predictors.woe_binning(labelled), "woe")
+    cuts, woe = written(predictors.decile_cuts(labelled, weight=weight), "cuts"), written(predictors.woe_binning(labelled, weight=weight), "woe")
     selected = sorted(r["feature"] for r in predictors.information_value(woe).where("selected").collect())
     label = (F.col(FRAUD) == 1).cast("double").alias("label")
     combined = written(_with_bins(labelled, cuts).groupBy(label, *(f"_bin_{name}" for name in PARTS)).agg(
-        F.count("*").cast("double").alias("n")), "combined")
+        (F.sum(weight) if weight else F.count("*")).cast("double").alias("n")), "combined")
     totals = {r["label"]: r["n"] for r in combined.groupBy("label").agg(F.sum("n").alias("n")).collect()}
     coefficients, intercept, only = {}, None, next(iter(totals), None)
     if len(totals) == 2:
@@ -90,3 +91,34 @@ def fit_scorecard(df: DataFrame) -> Scorecard:
         coefficient = F.when(F.col("feature") == name, b).otherwise(coefficient)
     bins = woe.select("feature", "bin", "lower", "upper", "woe", coefficient.alias("coefficient"), (coefficient * F.col("woe")).alias("contribution"))
     return Scorecard(bins, cuts, intercept, only)
+
+
+def monthly_counts(df: DataFrame) -> DataFrame:
+    """Labelled, timed transactions counted (``n``) per UTC month, predictor values and label.
+
+    The counts of several months together fit the same scorecard as their rows, so a new month only adds its own.
+    """
+    month = F.trunc(utc_date(parse_instant(START_TIME)), "month").alias("month")
+    others = [c for c in PARTS if c != AMOUNT]
+    known = df.where(F.col(FRAUD).isNotNull()).select(month, nan_to_null(AMOUNT).alias(AMOUNT), *others, FRAUD)
+    return known.where("month IS NOT NULL").groupBy("month", AMOUNT, *others, FRAUD).agg(F.count("*").alias("n"))
+
+
+def backtest(counts: DataFrame) -> DataFrame:
+    """How well a scorecard fitted on all earlier months ranks the transactions of each month but the first.
+
+    ``counts`` is a stored result of ``monthly_counts``. Returns ``month``, ``transactions``, ``frauds``, ``auc``, ``gini``
+    and ``ks``. The last three are null if the month or the months before it hold only one fraud label.
+    """
+    months = [r["month"] for r in counts.select("month").distinct().orderBy("month").collect()]
+    tested = counts.sparkSession.createDataFrame([], "month date, transactions long, frauds long, auc double, gini double, ks double")
+    for month in months[1:]:
+        card = fit_scorecard(counts.where(F.col("month") < month), weight="n")
+        scored = card.score(counts.where(F.col("month") == month)).select((F.col(FRAUD) == 1).cast("long").alias("fraud"), "probability", "n")
+        metrics = binary_metrics(scored, "fraud", "probability", weight="n")
+        totals = scored.agg(F.sum("n").alias("transactions"), F.sum(F.col("n") * F.col("fraud")).alias("frauds"))
+        fitted = F.lit(card.intercept is not None)
+        # Both sides are one row.
+        tested = tested.unionByName(totals.join(F.broadcast(metrics)).select(
+            F.lit(month).alias("month"), "transactions", "frauds", *(F.when(fitted, F.col(c)).alias(c) for c in ("auc", "gini", "ks"))))
+    return tested

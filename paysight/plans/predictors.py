@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paysight.operators import predictors
-from paysight.operators.scorecard import PARTS, Scorecard, fit_scorecard
+from paysight.operators.scorecard import PARTS, Scorecard, backtest, fit_scorecard, monthly_counts
 from paysight.plans.features import write_table
 from paysight.schema import INGESTED, TXN_ID
 from paysight.sources.tables import read_payments, read_recent
@@ -38,3 +38,12 @@ def fraud_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
     stored = Scorecard(write_table(card.bins, f"{out}/bins"), write_table(card.cuts, f"{out}/cuts"), card.intercept, card.only)
     recent = read_recent(spark, base_dir).dropDuplicates([TXN_ID, INGESTED])
     return stored.score(recent).select(TXN_ID, INGESTED, *PARTS.values(), "intercept", "probability")
+
+
+def fraud_scorecard_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Test the fraud scorecard on each month of the labelled period, fitted on the months before it.
+
+    The counts per month are written once, and every fit and test reads those.
+    """
+    counts = write_table(monthly_counts(read_payments(spark, base_dir)), f"{new_output_dir(spark, 'fraud_scorecard_backtest')}/counts")
+    return backtest(counts)
