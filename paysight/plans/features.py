@@ -9,6 +9,7 @@ from paysight.operators import features as feat
 from paysight.operators import transactions as txn
 from paysight.operators.upsert import CustomerAggregateStore
 from paysight.operators.profiling import collinear_pairs as _collinear
+from paysight.operators.training_set import fraud_training_set as _training_set
 from paysight.sources.tables import read_payments, read_recent
 from paysight.storage import new_output_dir
 
@@ -95,3 +96,8 @@ def categorical_modes(spark: SparkSession, base_dir: str) -> DataFrame:
 def customer_txn_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Transactions per customer."""
     return feat.customer_txn_counts(read_payments(spark, base_dir))
+
+
+def fraud_training_set(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Labelled transactions with their customer's features as known just before, written as a training table."""
+    return write_table(_training_set(read_payments(spark, base_dir)), f"{new_output_dir(spark, 'fraud_training_set')}/table")
