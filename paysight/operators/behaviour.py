@@ -60,3 +60,28 @@ def transaction_velocity(transactions: DataFrame) -> DataFrame:
         TXN_ID, CUSTOMER, F.timestamp_micros("at").alias("start_time"), "txns_24h",
         F.when(F.col("txns_24h") > 0, F.col("spent_24h")).otherwise(0.0).alias("spent_24h"),
         ((F.col("at") - F.col("previous")) / 1e6).alias("seconds_since_previous"))
+
+
+SESSION_GAP_MICROS = 30 * 60 * 1_000_000
+
+
+def customer_sessions(times: DataFrame, gap: int = SESSION_GAP_MICROS) -> DataFrame:
+    """Sessions of continuous activity: runs of a customer's start times, each at most ``gap`` microseconds after the one before.
+
+    ``times`` has CustomerId, ``start_time`` and TransactionId; repeated rows don't matter. Rows are grouped by customer
+    and day, and a day learns from the ones before it which time came last and when its session began. So sessions may be
+    of any length, and the busiest customer is spread over as many groups as it has days.
+    """
+    rows = times.where(F.col(CUSTOMER).isNotNull() & F.col("start_time").isNotNull()).select(CUSTOMER, TXN_ID, F.unix_micros("start_time").alias("at"))
+    rows = rows.withColumn("day", F.floor(F.col("at") / MICROS_PER_DAY))
+    days, day = Window.partitionBy(CUSTOMER).orderBy("day"), Window.partitionBy(CUSTOMER, "day").orderBy("at")
+    earlier = rows.groupBy(CUSTOMER, "day").agg(F.max("at").alias("last")).select(CUSTOMER, "day", F.lag("last").over(days).alias("earlier"))
+    previous = F.coalesce(F.lag("at").over(day), "earlier")
+    opened = rows.join(earlier, [CUSTOMER, "day"]).select(CUSTOMER, TXN_ID, "at", "day", previous.alias("previous")).withColumn(
+        "opens", F.when(F.col("previous").isNull() | (F.col("at") - F.col("previous") > gap), F.col("at")))
+    before = F.max("opens").over(days.rowsBetween(Window.unboundedPreceding, -1))
+    open_before = opened.groupBy(CUSTOMER, "day").agg(F.max("opens").alias("opens")).select(CUSTOMER, "day", before.alias("open_before"))
+    began = F.coalesce(F.max("opens").over(day), "open_before")
+    return opened.join(open_before, [CUSTOMER, "day"]).select(CUSTOMER, TXN_ID, "at", began.alias("began")).groupBy(CUSTOMER, "began").agg(
+        F.max("at").alias("ended"), F.count_distinct(TXN_ID).alias("transactions")).select(
+        CUSTOMER, F.timestamp_micros("began").alias("session_start"), F.timestamp_micros("ended").alias("session_end"), "transactions")

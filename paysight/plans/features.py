@@ -101,3 +101,8 @@ def customer_txn_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def fraud_training_set(spark: SparkSession, base_dir: str) -> DataFrame:
     """Labelled transactions with their customer's features as known just before, written as a training table."""
     return write_table(_training_set(read_payments(spark, base_dir)), f"{new_output_dir(spark, 'fraud_training_set')}/table")
+
+
+def transaction_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All versions of every transaction, written as a table that ``known_at`` reads at any moment."""
+    return write_table(txn.transaction_history(read_payments(spark, base_dir)), f"{new_output_dir(spark, 'transaction_history')}/versions", "TransactionId")

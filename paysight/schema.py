@@ -5,6 +5,7 @@ from pyspark.sql import types as T
 TXN_ID = "TransactionId"
 CUSTOMER = "CustomerId"
 ACCOUNT = "AccountId"
+SUBSCRIPTION = "SubscriptionId"
 AMOUNT = "Amount"
 VALUE = "Value"
 START_TIME = "TransactionStartTime"

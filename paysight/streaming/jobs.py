@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from paysight.functions.columns import nan_to_null, parse_instant, week_ending
+from paysight.operators.behaviour import customer_sessions
 from paysight.schema import AMOUNT, CUSTOMER, FRAUD, INGESTED, START_TIME, TXN_ID
 from paysight.sources import csv_feed
 
@@ -105,6 +106,22 @@ def weekly_volume(stream: DataFrame, table: str, checkpoint: str, available_now:
     return append_batches(updates, table, checkpoint, available_now)
 
 
+def session_times(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True):
+    """Append customer, start time and id of every timed transaction that arrives, for ``current_sessions``.
+
+    A record that arrives days late can extend a session or join two, so no session is ever final. The stream therefore
+    keeps no state that could expire, and sessions are worked out from the times when they are asked for.
+    """
+    times = stream.select(CUSTOMER, parse_instant(START_TIME).alias("start_time"), TXN_ID).where(F.col(CUSTOMER).isNotNull() & F.col("start_time").isNotNull())
+    builder = times.writeStream.outputMode("append").format("parquet").option("path", table).option("checkpointLocation", checkpoint)
+    return _run(builder, available_now)
+
+
+def current_sessions(spark: SparkSession, table: str) -> DataFrame:
+    """The customers' sessions from all records that have arrived so far."""
+    return customer_sessions(spark.read.parquet(table).distinct())
+
+
 FIRST_DELIVERY_COLUMNS = [
     TXN_ID, CUSTOMER, "ProductCategory", "ChannelId", AMOUNT, START_TIME, "PricingStrategy", FRAUD, INGESTED,
 ]
