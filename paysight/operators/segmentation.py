@@ -17,11 +17,12 @@ shuffle.
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paysight.schema import CUSTOMER
@@ -287,3 +288,34 @@ def label_distribution(labelled: DataFrame) -> DataFrame:
     return counts.crossJoin(F.broadcast(total)).select(
         "is_high_risk", "customers", (F.lit(100.0) * F.col("customers") / F.col("_t")).alias("percent")
     )
+
+
+def survival_curves(followed: DataFrame, days: int) -> DataFrame:
+    """How long customers stay active after they were labelled: a Kaplan-Meier curve per ``is_high_risk``.
+
+    ``followed`` has one row per customer: ``is_high_risk``, the ``last_day`` of activity (from 0) and whether the customer
+    ``went_quiet`` on it. The others were still active when last seen, so they only count until that day.
+    """
+    ends = followed.groupBy("is_high_risk", "last_day").agg(F.count("*").alias("customers"), F.count_if("went_quiet").alias("went_quiet"))
+    calendar = ends.select("is_high_risk").distinct().select("is_high_risk", F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("day"))
+    # One row per label and day from here on.
+    per_day = calendar.join(ends.withColumnRenamed("last_day", "day"), ["is_high_risk", "day"], "left").fillna(0, ["customers", "went_quiet"])
+    onward = Window.partitionBy("is_high_risk").orderBy("day")
+    at_risk = F.sum("customers").over(onward.rowsBetween(0, Window.unboundedFollowing))
+    stayed = F.when(F.col("at_risk") > 0, 1 - F.col("went_quiet") / F.col("at_risk")).otherwise(1.0)
+    return per_day.withColumn("at_risk", at_risk).select(
+        "is_high_risk", "day", "at_risk", "went_quiet", (100 * F.product(stayed).over(onward.rowsBetween(Window.unboundedPreceding, 0))).alias("active_percent"))
+
+
+def label_fairness(labelled: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    """How often the customers of each group are marked high risk, and that share relative to all customers.
+
+    ``labelled`` has ``is_high_risk`` and the group of each customer in every one of ``attributes``; null is the group
+    ``missing``. ``relative_risk`` is null if nobody is high risk.
+    """
+    groups = F.explode(F.array(*(F.struct(F.lit(a).alias("attribute"), F.coalesce(F.col(a), F.lit("missing")).alias("group_value")) for a in attributes)))
+    counts = labelled.select("is_high_risk", groups.alias("g")).groupBy("g.attribute", "g.group_value").agg(
+        F.count("*").alias("customers"), F.sum("is_high_risk").cast("long").alias("high_risk"))
+    every = Window.partitionBy("attribute")  # one row per group
+    share, overall = F.col("high_risk") / F.col("customers"), F.sum("high_risk").over(every) / F.sum("customers").over(every)
+    return counts.select("*", (100 * share).alias("high_risk_percent"), F.when(overall > 0, share / overall).alias("relative_risk"))

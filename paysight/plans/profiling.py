@@ -16,6 +16,7 @@ from paysight.operators import distributions as dist
 from paysight.operators import features as feat
 from paysight.operators import missingness
 from paysight.operators import profiling as prof
+from paysight.operators.week_summaries import week_ranges, weekly_summaries
 from paysight.plans.features import customer_features
 from paysight.schema import (
     CATEGORY,
@@ -27,7 +28,7 @@ from paysight.schema import (
     PROVIDER,
     TXN_ID,
 )
-from paysight.sources.tables import read_payments, table_path
+from paysight.sources.tables import read_payments, read_recent, table_path
 from paysight.storage import new_output_dir
 
 TOP_CATEGORY_COLUMNS = [CATEGORY, CHANNEL, PRICING, CURRENCY, COUNTRY]
@@ -259,3 +260,14 @@ def profiling_report(spark: SparkSession, base_dir: str, output_dir: str | None
     for c in counts[1:]:
         total = total.unionByName(c)
     return index.join(total, "report")
+
+
+def week_range_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Volume, customers and quartiles of Amount for every range of weeks, from stored weekly summaries.
+
+    Each period adds its own summaries to the stored ones, and nothing else is read for the result.
+    """
+    store = f"{new_output_dir(spark, 'week_range_summary')}/summaries"
+    for period, table in (("payments", read_payments(spark, base_dir)), ("payments_recent", read_recent(spark, base_dir))):
+        weekly_summaries(table).write.parquet(f"{store}/period={period}")
+    return week_ranges(spark.read.parquet(store))

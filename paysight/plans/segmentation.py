@@ -5,22 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysight.functions.columns import nan_to_null
+from paysight.functions.columns import elapsed_days, nan_to_null, parse_instant
 from paysight.operators import features as feat
 from paysight.operators.segmentation import (
     RFM,
     RiskLabeller,
     RiskLabelModel,
     label_distribution as _label_distribution,
+    label_fairness,
     rfm_scaling,
+    survival_curves,
 )
 from paysight.plans.features import write_table
-from paysight.schema import CUSTOMER
+from paysight.schema import CATEGORY, CHANNEL, COUNTRY, CURRENCY, CUSTOMER, PROVIDER, START_TIME
 from paysight.sources.tables import read_payments, read_recent
 from paysight.storage import new_output_dir
 
 # Snapshot of the new period: the day after it ends, 00:00 UTC.
 RECENT_SNAPSHOT = "2019-03-16T00:00:00Z"
+# Days of the new period, and days of silence at its end after which a customer counts as gone quiet.
+FOLLOWED_DAYS, QUIET_DAYS = 30, 14
 
 
 def fit_risk_labeller(spark: SparkSession, base_dir: str) -> tuple[RiskLabelModel, DataFrame, str]:
@@ -115,3 +119,29 @@ def risk_label_migration(spark: SparkSession, base_dir: str) -> DataFrame:
     moved = write_table(moved, f"{out}/customers")
     write_table(moved.groupBy("high_risk_before", "high_risk_after").agg(F.count("*").alias("customers")), f"{out}/moves")
     return moved
+
+
+def customer_survival(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Curves of how long customers with and without the high-risk label stay active in the new period.
+
+    A customer went quiet on the last active day if ``QUIET_DAYS`` silent days follow within the period.
+    """
+    model, rfm, _ = fit_risk_labeller(spark, base_dir)
+    start, end = feat.snapshot_literal(feat.DEFAULT_SNAPSHOT), feat.snapshot_literal(RECENT_SNAPSHOT)
+    times = read_recent(spark, base_dir).select(CUSTOMER, parse_instant(START_TIME).alias("time")).where((F.col("time") >= start) & (F.col("time") < end))
+    last = times.groupBy(CUSTOMER).agg(elapsed_days(F.max("time"), start).alias("last_day"))
+    last_day = F.coalesce("last_day", F.lit(0)).cast("int")
+    followed = model.transform(rfm).select(CUSTOMER, "is_high_risk").join(last, CUSTOMER, "left").select(
+        "is_high_risk", last_day.alias("last_day"), (last_day < FOLLOWED_DAYS - QUIET_DAYS).alias("went_quiet"))
+    return survival_curves(followed, FOLLOWED_DAYS)
+
+
+def risk_label_fairness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether customers of some countries, currencies, channels, providers or categories are marked high risk more often.
+
+    A customer belongs to the most frequent value of each field.
+    """
+    model, rfm, _ = fit_risk_labeller(spark, base_dir)
+    fields = [COUNTRY, CURRENCY, CHANNEL, PROVIDER, CATEGORY]
+    groups = read_payments(spark, base_dir).where(F.col(CUSTOMER).isNotNull()).groupBy(CUSTOMER).agg(*(F.mode(F.col(c).cast("string"), True).alias(c) for c in fields))
+    return label_fairness(model.transform(rfm).select(CUSTOMER, "is_high_risk").join(groups, CUSTOMER), fields)
