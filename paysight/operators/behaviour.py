@@ -85,3 +85,30 @@ def customer_sessions(times: DataFrame, gap: int = SESSION_GAP_MICROS) -> DataFr
     return opened.join(open_before, [CUSTOMER, "day"]).select(CUSTOMER, TXN_ID, "at", began.alias("began")).groupBy(CUSTOMER, "began").agg(
         F.max("at").alias("ended"), F.count_distinct(TXN_ID).alias("transactions")).select(
         CUSTOMER, F.timestamp_micros("began").alias("session_start"), F.timestamp_micros("ended").alias("session_end"), "transactions")
+
+
+BUSY_ARRIVALS, SILENT_DAYS = 5, 14
+
+
+def silent_customers(arrivals: DataFrame, now: int, before: int | None = None) -> DataFrame:
+    """Busy customers who fell silent: ``CustomerId``, ``last_arrival``, ``alert_time`` and ``arrivals``.
+
+    ``arrivals`` has CustomerId and the time ``at`` of every transaction that had arrived ``now``; times are in microseconds. Silence
+    is ``SILENT_DAYS`` without an arrival. A customer was busy if as many days up to the last arrival hold ``BUSY_ARRIVALS`` or more.
+    With ``before``, the time of an earlier look, only silences that have come to light since then are returned.
+
+    Silence follows the last arrival of a day only, so days are compared first. Only the customers found are looked at
+    row by row.
+    """
+    silence = SILENT_DAYS * MICROS_PER_DAY
+    days = arrivals.where(F.col(CUSTOMER).isNotNull()).groupBy(CUSTOMER, F.floor(F.col("at") / MICROS_PER_DAY).alias("day")).agg(
+        F.min("at").alias("first"), F.max("at").alias("last"))
+    following = F.lead("first").over(Window.partitionBy(CUSTOMER).orderBy("day"))
+    alert = F.col("last") + silence
+    silent = days.withColumn("following", following).where((alert < now) & (F.col("following").isNull() | (F.col("following") > alert)))
+    if before is not None:
+        silent = silent.where(alert >= before)
+    recent = F.col("at").between(F.col("last") - silence, F.col("last"))
+    counted = silent.select(CUSTOMER, "last").join(arrivals, CUSTOMER).where(recent).groupBy(CUSTOMER, "last").agg(F.count("*").alias("arrivals"))
+    return counted.where(F.col("arrivals") >= BUSY_ARRIVALS).select(
+        CUSTOMER, F.timestamp_micros("last").alias("last_arrival"), F.timestamp_micros(alert).alias("alert_time"), "arrivals")

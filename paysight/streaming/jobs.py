@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from paysight.functions.columns import nan_to_null, parse_instant, week_ending
-from paysight.operators.behaviour import customer_sessions
+from paysight.functions.columns import MICROS_PER_DAY, nan_to_null, parse_instant, week_ending
+from paysight.operators.behaviour import SILENT_DAYS, customer_sessions, silent_customers
 from paysight.schema import AMOUNT, CUSTOMER, FRAUD, INGESTED, START_TIME, TXN_ID
 from paysight.sources import csv_feed
 
@@ -122,6 +122,34 @@ def current_sessions(spark: SparkSession, table: str) -> DataFrame:
     return customer_sessions(spark.read.parquet(table).distinct())
 
 
+def silence_alerts(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True):
+    """Append one alert to ``table``/alerts when a busy customer has fallen silent.
+
+    The clock is the latest ``ingested_at``, and a transaction arrives with its first delivery, which stays in the state
+    of a streaming aggregate. Every micro-batch logs the arrivals it holds, then looks for silences that ended since the
+    clock of the batch before. It reads only arrivals that can matter for those. A replayed batch overwrites its own folders, so
+    no alert is lost or repeated.
+    """
+    first = stream.where(F.col(TXN_ID).isNotNull()).groupBy(TXN_ID).agg(
+        F.min_by(CUSTOMER, INGESTED).alias(CUSTOMER), F.min(F.unix_micros(INGESTED)).alias("at"), F.max(F.unix_micros(INGESTED)).alias("latest"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch.write.mode("overwrite").parquet(f"{table}/arrivals/{BATCH}={batch_id}")
+        log = spark.read.schema(f"{TXN_ID} string, {CUSTOMER} string, at long, latest long, {BATCH} long").parquet(f"{table}/arrivals").where(F.col(BATCH) <= batch_id)
+        now, before = log.agg(F.max("latest"), F.max(F.when(F.col(BATCH) < batch_id, F.col("latest")))).first()
+        if now is None:
+            return
+        if before is not None:
+            log = log.where(F.col("at") >= before - 2 * SILENT_DAYS * MICROS_PER_DAY)
+        # An id that was delivered again is logged again, with its first arrival.
+        arrivals = log.dropDuplicates([TXN_ID]).select(CUSTOMER, "at")
+        silent_customers(arrivals, now, before).write.mode("overwrite").parquet(f"{table}/alerts/{BATCH}={batch_id}")
+
+    builder = first.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
+    return _run(builder, available_now)
+
+
 FIRST_DELIVERY_COLUMNS = [
     TXN_ID, CUSTOMER, "ProductCategory", "ChannelId", AMOUNT, START_TIME, "PricingStrategy", FRAUD, INGESTED,
 ]
