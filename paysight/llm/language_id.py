@@ -85,7 +85,8 @@ def identify(text: str | None, languages: list[tuple[str, float]], cache: WordPh
     languages with more text have no advantage.
     """
     words = LETTERS.findall((text or "").lower())
-    if not words or not languages:
+    # Signs like "½" count as parts of words, but a text of them has no letter.
+    if not any(map(str.isalpha, words)) and not any(map(str.isalpha, "".join(words))) or not languages:
         return UNKNOWN, 0.0
     packed = sum(map(cache.__getitem__, words))
     bits = [(packed >> (LANE_BITS * i) & ((1 << LANE_BITS) - 1)) * per_phrase for i, (_, per_phrase) in enumerate(languages)]
