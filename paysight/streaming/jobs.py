@@ -9,21 +9,16 @@ neither loses nor repeats input:
   overwriting that one folder when a batch is replayed after a failure. The
   current table is the latest row of every key (:func:`latest_rows`). Appends
   cost only the changed rows, never a rewrite of the whole table.
-- :func:`first_deliveries` keeps one flag per seen TransactionId in the state
-  store and emits the earliest delivery of each new id.
+- :func:`first_deliveries` keeps every seen TransactionId in the state
+  store and logs the earliest delivery of each new id in the same way.
 - :func:`ingest_csv_stream` parses files as they land. The file source records
   every processed file in the checkpoint, so a file is parsed once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from paysight.functions.columns import MICROS_PER_DAY, nan_to_null, parse_instant, week_ending
 from paysight.operators.behaviour import SILENT_DAYS, customer_sessions, silent_customers
@@ -155,50 +150,18 @@ FIRST_DELIVERY_COLUMNS = [
 ]
 
 
-def _first_of_new_ids(schema: T.StructType) -> Callable:
-    names = schema.fieldNames()
-
-    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            for _ in batches:
-                pass
-            return
-        first = None
-        for pdf in batches:
-            cand = pdf.loc[[pdf[INGESTED].idxmin()]]
-            if first is None or cand[INGESTED].iloc[0] < first[INGESTED].iloc[0]:
-                first = cand
-        state.update((True,))
-        yield first[names]
-
-    return step
-
-
 def first_deliveries(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True):
-    """Append the earliest delivery of every TransactionId not landed before.
+    """Log the earliest delivery of every TransactionId not landed before, one folder per micro-batch.
 
-    Seen ids are kept in the checkpointed state store, one flag per id, so a
-    re-delivery in any later micro-batch is dropped. Within one micro-batch the
+    The state of a streaming aggregation tells when the first and the latest micro-batch with an id ran. An id is new as
+    long as the two are the same, so a re-delivery in any later micro-batch is dropped. Within one micro-batch the
     delivery with the smallest ``ingested_at`` wins.
     """
-    rows = stream.select(*FIRST_DELIVERY_COLUMNS).where(F.col(TXN_ID).isNotNull())
-    # pandas cannot tell NaN from null, so NaN travels as a flag and is restored after.
-    doubles = [f.name for f in rows.schema.fields if isinstance(f.dataType, T.DoubleType)]
-    rows = rows.select("*", *[F.isnan(c).alias(f"_nan_{c}") for c in doubles])
-    schema = rows.schema
-    landed = rows.groupBy(TXN_ID).applyInPandasWithState(
-        _first_of_new_ids(schema), outputStructType=schema, stateStructType="seen boolean",
-        outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    landed = landed.select(*[
-        F.when(F.col(f"_nan_{c}"), F.lit(float("nan"))).otherwise(F.col(c)).alias(c) if c in doubles else F.col(c)
-        for c in FIRST_DELIVERY_COLUMNS
-    ])
-    builder = (
-        landed.writeStream.outputMode("append").format("parquet")
-        .option("path", table).option("checkpointLocation", checkpoint)
-    )
-    return _run(builder, available_now)
+    facts = F.struct(*(c for c in FIRST_DELIVERY_COLUMNS if c != TXN_ID))
+    # In a stream, the current time is that of the micro-batch, also when it is replayed.
+    seen = stream.where(F.col(TXN_ID).isNotNull()).select(TXN_ID, INGESTED, facts.alias("_facts"), F.current_timestamp().alias("_run"))
+    ids = seen.groupBy(TXN_ID).agg(F.min_by("_facts", INGESTED).alias("_first"), F.min("_run").alias("_since"), F.max("_run").alias("_latest"))
+    return append_batches(ids.where("_since = _latest").select(TXN_ID, "_first.*"), table, checkpoint, available_now)
 
 
 def ingest_csv_stream(text: DataFrame, table: str, quarantine: str, checkpoint: str,
