@@ -211,6 +211,21 @@ def test_many_lines_share_a_phrase(spark):
     assert sorted(r["doc_id"] for r in found) == list(range(150, 310))
 
 
+def test_no_similar_lines_are_missed_in_a_large_group(spark):
+    """Lines that share half their words, in pairs that one or a few edits set apart. Each has a partner among the others only."""
+    draw, rows = random.Random(9), []
+    phrase = [f"p{i}" for i in range(20)]
+    for i in range(300):
+        line = phrase + [f"v{i}x{k}" for k in range(20)]
+        changed = list(line)
+        for at in draw.sample(range(1, 40, 5), 8):
+            changed[at] = f"new{i}x{at}"
+        rows += [(i, " ".join(line)), (1000 + i, " ".join(changed))]
+    rows += [(5000, "ha " * 30 + "no"), (5001, "ha " * 27 + "yes")]
+    found = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r["doc_id"] for r in found) == [*range(1000, 1300), 5001]
+
+
 def test_short_lines_repeat_when_equal(spark):
     rows = [(1, "Read more\n今日は天気がいいです。\n..."), (2, "read more!\nRead less\n..."), (3, "今日は天気がいいです。\n\n")]
     found = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
