@@ -7,6 +7,8 @@ import pandas as pd
 import pytest
 
 from paysight.operators import features, profiling
+from paysight.plans.profiling import report_tables, weekly_volume
+from paysight.schema import PAYMENTS_SCHEMA
 from paysight.sources.tables import read_payments
 
 NUMBERS = ["CountryCode", "Amount", "Value", "FraudResult"]
@@ -72,3 +74,21 @@ def test_shape_and_correlation(payments, table):
 def test_missing_values(payments, table):
     expected = {c: int(n) for c, n in table.drop(columns="time").isna().sum().items() if n}
     assert {r["column_name"]: r["missing"] for r in profiling.missing_values(payments).collect()} == expected
+
+
+def test_distinct_values_are_counted_without_a_copy_of_each_row_per_column(spark):
+    rows = [("a", 1.0, None), ("A", float("nan"), None), (None, 0.0, None), ("a", -0.0, None)]
+    found = profiling.column_cardinality(spark.createDataFrame(rows, "name string, amount double, empty long"))
+    assert [tuple(r) for r in found.collect()] == [("name", "string", 2, 50.0), ("amount", "double", 2, 50.0), ("empty", "bigint", 0, 0.0)]
+    assert "Expand" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_reports_share_parsed_times_and_customers(spark, tmp_path):
+    row = {"TransactionId": "T1", "CustomerId": "C1", "Amount": 5.0, "Value": 5.0, "FraudResult": 0, "TransactionStartTime": "2019-01-02T03:04:05Z"}
+    rows = [row, row | {"TransactionId": "T2", "TransactionStartTime": "2019-01-12"}, row | {"TransactionId": "T3", "CustomerId": None}]
+    spark.createDataFrame([tuple(r.get(c) for c in PAYMENTS_SCHEMA.names) for r in rows], PAYMENTS_SCHEMA).write.parquet(f"{tmp_path}/payments.parquet")
+    reports = report_tables(spark, str(tmp_path))
+    plans = {name: report._jdf.queryExecution().optimizedPlan().toString() for name, report in reports.items()}
+    assert not [name for name, plan in plans.items() if "RLIKE" in plan.upper()]
+    assert [r["transactions"] for r in reports["weekly_volume"].collect()] == [r["transactions"] for r in weekly_volume(spark, str(tmp_path)).collect()]
+    assert reports["activity_summary"].first()["customers"] == 1
