@@ -226,6 +226,47 @@ def test_no_similar_lines_are_missed_in_a_large_group(spark):
     assert sorted(r["doc_id"] for r in found) == [*range(1000, 1300), 5001]
 
 
+def test_all_similar_lines_are_linked(spark):
+    """Random lines of few words and their changed copies, against a plain comparison of all pairs."""
+    draw, lines = random.Random(21), []
+    for _ in range(60):
+        line = [f"w{int(draw.paretovariate(0.6)) % 400}" for _ in range(draw.randrange(5, 40))]
+        lines.append(line)
+        for _ in range(2):
+            line = list(line)
+            for _ in range(draw.randrange(1, 2 + len(line) // 5)):
+                at = draw.randrange(len(line))
+                line[at:at + draw.randrange(2)] = [f"w{draw.randrange(400)}"] * draw.randrange(2)
+            lines.append(line)
+
+    def edits(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            above, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                above, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, above + (x != y))
+        return row[-1]
+
+    group = list(range(len(lines)))
+    for j, b in enumerate(lines):
+        for i, a in enumerate(lines[:j]):
+            if a == b or min(len(a), len(b)) >= 5 and edits(a, b) * 5 <= max(len(a), len(b)):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    found = line_dedup.repeated_lines(spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate(lines)], "doc_id long, text string"))
+    assert {r["doc_id"] for r in found.collect()} == {i for i, g in enumerate(group) if g != i}
+
+
+def test_line_search_keeps_less_than_the_text(spark):
+    draw = random.Random(22)
+    texts = ["\n".join(" ".join(f"{draw.randrange(10**6):06d}" for _ in range(50)) for _ in range(50)) for _ in range(100)]
+    folder = spark.conf.get("spark.checkpoint.dir")
+    size = lambda: sum(os.path.getsize(f) for f in glob.glob(f"{folder}/**/*.parquet", recursive=True))
+    before = size()
+    assert line_dedup.repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).count() == 0
+    assert size() - before < 0.7 * sum(map(len, texts))
+
+
 def test_short_lines_repeat_when_equal(spark):
     rows = [(1, "Read more\n今日は天気がいいです。\n..."), (2, "read more!\nRead less\n..."), (3, "今日は天気がいいです。\n\n")]
     found = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
